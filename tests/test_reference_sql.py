@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from campusflow.operators import marts, reports, star
+from campusflow.operators import marts, quality, reports, star
 from tests.conftest import duckdb_rows, normalized
 
 CASES = [
@@ -19,6 +19,10 @@ CASES = [
     ("lesson_popularity_zero", marts.lesson_popularity_zero_unviewed, marts.LESSON_POPULARITY_ZERO_UNVIEWED_SQL),
     ("inactive_users", marts.inactive_users_from_sources, marts.INACTIVE_USERS_SUMMARY_SQL),
     ("course_completion", marts.course_completion_from_sources, marts.COURSE_COMPLETION_RATE_SQL),
+    ("source_quality_report", quality.source_quality_report_at, quality.SOURCE_QUALITY_REPORT_SQL),
+    ("core_cast_validation", quality.core_cast_validation_at, quality.CORE_CAST_VALIDATION_SQL),
+    ("catalog_orphans", quality.catalog_orphans_at, quality.CATALOG_ORPHANS_SQL),
+    ("duplicate_enrollments", quality.duplicate_enrollments_at, quality.DUPLICATE_ENROLLMENTS_SQL),
 ] + [(name, fn, sql) for name, (fn, sql) in reports.REPORTS_WITH_SQL.items()]
 
 

@@ -89,3 +89,58 @@ def staging_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     sources = read_sources(spark, folder)
     load_staging(wh, sources).collect()
     return reconcile_staging(wh, sources)
+
+
+def copy_by_name(wh: Warehouse, source: DataFrame, table: str, layer: str = "staging") -> DataFrame:
+    """Append ``source`` into an existing table, each column into the target
+    column of the same name; target columns the source lacks are NULL. A source
+    column the target lacks raises before anything is written."""
+    if not wh.exists(layer, table):
+        raise ValueError(f"{layer}.{table} does not exist")
+    wh.append(layer, table, source)
+    return wh.read(layer, table)
+
+
+# The target of the by-name copy example: the users columns in another order plus a note.
+USERS_BY_NAME_DDL = "registration_date string, email string, age string, name string, user_id bigint, note string"
+
+
+def copy_users_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy source users into a table whose columns are in another order and
+    include an extra one, matching by name."""
+    from campusflow.sources.tables import read_table
+    wh = Warehouse.fresh(spark, "copy-by-name")
+    wh.replace("staging", "users_by_name", spark.createDataFrame([], USERS_BY_NAME_DDL))
+    return copy_by_name(wh, read_table(spark, folder, "users"), "users_by_name")
+
+
+def paged_copy(wh: Warehouse, source: DataFrame, table: str, page_size: int = 1000) -> DataFrame:
+    """Copy ``source`` into a staging table in pages of ``page_size`` rows taken
+    in ascending first-column order, NULLs last. Returns (page_no, rows) per
+    non-empty page.
+
+    Page numbers come from global positions computed in one distributed sort,
+    so the copy reads every row once (no offset re-scans) and ties in the
+    first column cannot skip or repeat rows. The staging table is emptied and
+    published in one atomic step, so a failure never leaves a partial copy.
+    """
+    from campusflow.sources.extract import ascending_nulls_last, with_positions
+    if page_size < 1:
+        raise ValueError("page_size must be positive")
+    positioned = with_positions(source, [ascending_nulls_last(source)], "_position")
+    wh.reload("staging", table, positioned.drop("_position"))
+    return (positioned.groupBy(F.floor(F.col("_position") / page_size).cast("int").alias("page_no"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def staging_paged_copy(spark: SparkSession, folder: str, page_size: int = 1000) -> DataFrame:
+    """Copy source users to staging page by page; one row per page."""
+    from campusflow.sources.tables import read_table
+    wh = Warehouse.fresh(spark, "paged-copy")
+    return paged_copy(wh, read_table(spark, folder, "users"), "users", page_size)
+
+
+# Reference SQL (DuckDB): the by-name copy of users, in the target's column order.
+COPY_USERS_BY_NAME_SQL = """
+SELECT registration_date, email, age, name, user_id, CAST(NULL AS VARCHAR) AS note FROM users
+"""

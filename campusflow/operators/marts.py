@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.casts import rounded_fraction
-from campusflow.operators.star import CORE_TABLES_SQL, Core
+from campusflow.operators.star import CORE_TABLES_SQL, Core, core_tables_sql
 
 # Where each mart's rows are placed when stored: the hash-distribution column.
 MART_DISTRIBUTION = {
@@ -143,9 +143,9 @@ def build_mart(name: str, core: Core) -> DataFrame:
     raise ValueError(f"unknown mart {name!r}")
 
 
-# Reference SQL (DuckDB) of the three marts in their literal join-then-group form,
-# over the core tables of one load.
-LESSON_POPULARITY_SUMMARY_SQL = CORE_TABLES_SQL + """
+# Reference SQL (DuckDB) of the three marts in their literal join-then-group
+# form; each SELECT runs over the core tables of core_tables_sql(loads).
+LESSON_POPULARITY_SELECT = """
 SELECT dl.lesson_id, dl.title AS lesson_title, dc.course_id, dc.title AS course_title,
        COUNT(*) AS total_views, COUNT(DISTINCT f.user_id) AS unique_users,
        MIN(f.viewed_at) AS first_view, MAX(f.viewed_at) AS last_view
@@ -155,17 +155,7 @@ LEFT JOIN fact_lesson_views f ON f.lesson_id = dl.lesson_id
 GROUP BY dl.lesson_id, dl.title, dc.course_id, dc.title
 """
 
-LESSON_POPULARITY_ZERO_UNVIEWED_SQL = CORE_TABLES_SQL + """
-SELECT dl.lesson_id, dl.title AS lesson_title, dc.course_id, dc.title AS course_title,
-       COUNT(f.lesson_id) AS total_views, COUNT(DISTINCT f.user_id) AS unique_users,
-       MIN(f.viewed_at) AS first_view, MAX(f.viewed_at) AS last_view
-FROM dim_lesson dl
-LEFT JOIN dim_course dc ON dc.course_id = dl.course_id
-LEFT JOIN fact_lesson_views f ON f.lesson_id = dl.lesson_id
-GROUP BY dl.lesson_id, dl.title, dc.course_id, dc.title
-"""
-
-INACTIVE_USERS_SUMMARY_SQL = CORE_TABLES_SQL + """
+INACTIVE_USERS_SELECT = """
 SELECT du.user_id, du.name AS user_name, du.email, du.age, du.registration_date,
        COUNT(*) AS enrollments_count
 FROM dim_user du
@@ -174,9 +164,7 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_lesson_views f WHERE f.user_id = du.user_id
 GROUP BY du.user_id, du.name, du.email, du.age, du.registration_date
 """
 
-COURSE_COMPLETION_RATE_SQL = CORE_TABLES_SQL + """
-, lessons_per_course AS (
-    SELECT course_id, COUNT(*) AS lessons_in_course FROM dim_lesson GROUP BY course_id)
+COURSE_COMPLETION_SELECT = """
 SELECT du.user_id, du.name AS user_name, fe.course_id, dc.title AS course_title,
        lc.lessons_in_course, COUNT(DISTINCT f.lesson_id) AS lessons_viewed,
        CAST(((200 * COUNT(DISTINCT f.lesson_id) + lc.lessons_in_course) // (2 * lc.lessons_in_course))
@@ -184,11 +172,49 @@ SELECT du.user_id, du.name AS user_name, fe.course_id, dc.title AS course_title,
 FROM fact_enrollments fe
 LEFT JOIN dim_user du ON du.user_id = fe.user_id
 JOIN dim_course dc ON dc.course_id = fe.course_id
-JOIN lessons_per_course lc ON lc.course_id = fe.course_id
+JOIN (SELECT course_id, COUNT(*) AS lessons_in_course FROM dim_lesson GROUP BY course_id) lc
+  ON lc.course_id = fe.course_id
 LEFT JOIN fact_lesson_views f ON f.user_id = fe.user_id AND f.course_id = fe.course_id
 GROUP BY du.user_id, du.name, fe.course_id, dc.title, lc.lessons_in_course
 """
 
+MART_SELECTS = {
+    "lesson_popularity_summary": LESSON_POPULARITY_SELECT,
+    "inactive_users_summary": INACTIVE_USERS_SELECT,
+    "course_completion_rate": COURSE_COMPLETION_SELECT,
+}
+
+# The column each mart's check total adds up.
+MART_TOTAL_COLUMN = {
+    "lesson_popularity_summary": "total_views",
+    "inactive_users_summary": "enrollments_count",
+    "course_completion_rate": "lessons_viewed",
+}
+
+
+def mart_sql(name: str, loads: int = 1) -> str:
+    """Reference SQL of one mart over the core of ``loads`` appending loads."""
+    return core_tables_sql(loads) + MART_SELECTS[name]
+
+
+def mart_counts_sql(loads: int = 1, phase: str | None = None, with_totals: bool = False) -> str:
+    """Reference SQL: (mart_name[, phase], row_count[, total]) of the three marts."""
+    parts = []
+    for name, select in MART_SELECTS.items():
+        cols = f"'{name}' AS mart_name, " + (f"'{phase}' AS phase, " if phase else "") + "COUNT(*) AS row_count"
+        if with_totals:
+            cols += f", CAST(COALESCE(SUM({MART_TOTAL_COLUMN[name]}), 0) AS BIGINT) AS total"
+        parts.append(f"SELECT {cols} FROM (\n{core_tables_sql(loads)}{select})")
+    return "\nUNION ALL\n".join(parts)
+
+
+LESSON_POPULARITY_SUMMARY_SQL = mart_sql("lesson_popularity_summary")
+INACTIVE_USERS_SUMMARY_SQL = mart_sql("inactive_users_summary")
+COURSE_COMPLETION_RATE_SQL = mart_sql("course_completion_rate")
+
+LESSON_POPULARITY_ZERO_UNVIEWED_SQL = CORE_TABLES_SQL + LESSON_POPULARITY_SELECT.replace(
+    "COUNT(*) AS total_views", "COUNT(f.lesson_id) AS total_views")
+
 
 # Entry points over a source snapshot folder, computed without writing: the
 # rows each mart would hold after one core load into empty core tables.

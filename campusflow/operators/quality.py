@@ -57,8 +57,10 @@ def table_quality(name: str, df: DataFrame, sources: Sources) -> DataFrame:
     parts = [_checks_row(name, basic), _checks_row(name, repeats), _checks_row(name, repeated_keys)]
     for check, col, ref_table, ref_col in REFERENCES.get(name, []):
         known = sources.table(ref_table).select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-        dangling = (df.select(col).where(F.col(col).isNotNull()).join(known, col, "left_anti")
-                    .agg(F.count(F.lit(1)).alias(check)))
+        # Rows are counted per id before the anti-join, so a heavy id is one row.
+        per_id = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+        dangling = (per_id.join(known, col, "left_anti")
+                    .agg(F.coalesce(F.sum("n"), F.lit(0)).alias(check)))
         parts.append(_checks_row(name, dangling))
     return _union(parts)
 

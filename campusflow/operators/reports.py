@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.operators.marts import COURSE_COMPLETION_RATE_SQL, course_completion_rate
+from campusflow.operators.marts import COURSE_COMPLETION_SELECT, course_completion_rate
 from campusflow.operators.star import CORE_TABLES_SQL, Core, core_at
 
 
@@ -230,8 +230,7 @@ def completion_by_course(completion: DataFrame) -> DataFrame:
                  F.count(F.when(known & (F.col("completion_rate") == 1), _one())).alias("completed")))
 
 
-COMPLETION_BY_COURSE_SQL = COURSE_COMPLETION_RATE_SQL.replace(
-    "SELECT du.user_id, du.name AS user_name,", ", mart AS (SELECT du.user_id, du.name AS user_name,", 1) + """)
+COMPLETION_BY_COURSE_SQL = CORE_TABLES_SQL + ", mart AS (" + COURSE_COMPLETION_SELECT + """)
 SELECT course_id, course_title, COUNT(user_id) AS learners,
        AVG(CASE WHEN user_id IS NOT NULL THEN CAST(completion_rate AS DOUBLE) END) AS avg_rate,
        COUNT(CASE WHEN user_id IS NOT NULL AND completion_rate = 1 THEN 1 END) AS completed
@@ -383,10 +382,16 @@ def views_before_enrollment(enrollment_fact: DataFrame, view_fact: DataFrame) ->
     """Enrolled (user, course) pairs with views before the first enrollment date."""
     first = (enrollment_fact.where(_nn("user_id", "course_id", "enrolled_at")).groupBy("user_id", "course_id")
              .agg(F.min("enrolled_at").alias("first_enrolled")))
-    views = view_fact.where(_nn("user_id", "course_id")).select("user_id", "course_id", "viewed_at")
-    return (views.join(first, ["user_id", "course_id"])
-            .where(F.col("viewed_at") < F.col("first_enrolled").cast("timestamp_ntz"))
-            .groupBy("user_id", "course_id", "first_enrolled").agg(F.count(_one()).alias("views_before")))
+    # A view precedes midnight of the first enrollment date exactly when its
+    # calendar date does, so views are counted per day before the join: a heavy
+    # account contributes one row per day, not one per view.
+    per_day = (view_fact.where(_nn("user_id", "course_id", "viewed_at"))
+               .groupBy("user_id", "course_id", F.to_date("viewed_at").alias("view_date"))
+               .agg(F.count(_one()).alias("views")))
+    return (per_day.join(first, ["user_id", "course_id"])
+            .where(F.col("view_date") < F.col("first_enrolled"))
+            .groupBy("user_id", "course_id", "first_enrolled")
+            .agg(F.sum("views").cast("long").alias("views_before")))
 
 
 VIEWS_BEFORE_ENROLLMENT_SQL = CORE_TABLES_SQL + """
@@ -418,6 +423,83 @@ GROUP BY 1, 2
 """
 
 
+# --- engagement over time and through a course --------------------------------
+
+def lesson_dropoff(lesson_dim: DataFrame, enrollment_fact: DataFrame, view_fact: DataFrame) -> DataFrame:
+    """Per course and lesson position (lessons ordered by id within the course):
+    how many of the course's enrolled viewers viewed that lesson, and their share.
+
+    Enrolled viewers are users with an enrollment in the course and at least
+    one view of it. Views are reduced to distinct (user, course, lesson)
+    before any join; the position window sees one row per catalog lesson.
+    """
+    listed = lesson_dim.where(_nn("course_id", "lesson_id")).select("course_id", "lesson_id").distinct()
+    positions = listed.withColumn("position", F.row_number().over(
+        Window.partitionBy("course_id").orderBy("lesson_id")))
+    enrolled = enrollment_fact.where(_nn("user_id", "course_id")).select("user_id", "course_id").distinct()
+    seen = (view_fact.where(_nn("user_id", "course_id", "lesson_id"))
+            .select("user_id", "course_id", "lesson_id").distinct()
+            .join(enrolled, ["user_id", "course_id"], "left_semi"))
+    per_course = seen.groupBy("course_id").agg(F.count_distinct("user_id").alias("enrolled_viewers"))
+    per_lesson = seen.groupBy("course_id", "lesson_id").agg(F.count(_one()).alias("viewers"))
+    viewers = F.coalesce(F.col("viewers"), F.lit(0).cast("long"))
+    return (positions.join(per_course, "course_id").join(per_lesson, ["course_id", "lesson_id"], "left")
+            .select("course_id", "position", "lesson_id", viewers.alias("viewers"), "enrolled_viewers",
+                    (viewers / F.col("enrolled_viewers")).cast("double").alias("share")))
+
+
+LESSON_DROPOFF_SQL = CORE_TABLES_SQL + """
+, listed AS (SELECT DISTINCT course_id, lesson_id FROM dim_lesson
+             WHERE course_id IS NOT NULL AND lesson_id IS NOT NULL),
+positions AS (SELECT course_id, lesson_id,
+                     CAST(ROW_NUMBER() OVER (PARTITION BY course_id ORDER BY lesson_id) AS INTEGER) AS position
+              FROM listed),
+seen AS (SELECT DISTINCT v.user_id, v.course_id, v.lesson_id FROM fact_lesson_views v
+         WHERE v.user_id IS NOT NULL AND v.course_id IS NOT NULL AND v.lesson_id IS NOT NULL
+           AND EXISTS (SELECT 1 FROM fact_enrollments e WHERE e.user_id = v.user_id AND e.course_id = v.course_id)),
+per_course AS (SELECT course_id, COUNT(DISTINCT user_id) AS enrolled_viewers FROM seen GROUP BY 1),
+per_lesson AS (SELECT course_id, lesson_id, COUNT(*) AS viewers FROM seen GROUP BY 1, 2)
+SELECT p.course_id, p.position, p.lesson_id, COALESCE(l.viewers, 0) AS viewers, c.enrolled_viewers,
+       COALESCE(l.viewers, 0) / CAST(c.enrolled_viewers AS DOUBLE) AS share
+FROM positions p JOIN per_course c ON c.course_id = p.course_id
+LEFT JOIN per_lesson l ON l.course_id = p.course_id AND l.lesson_id = p.lesson_id
+"""
+
+
+def course_retention_by_cohort(user_dim: DataFrame, view_fact: DataFrame) -> DataFrame:
+    """Per registration cohort (month) and months since registration: how many
+    of the cohort's users viewed a lesson in that month, and their share.
+
+    Users are reduced to distinct (cohort, user) and views to distinct
+    (user, month) before the join, so heavy accounts add one row per month.
+    """
+    members = (user_dim.where(_nn("user_id", "registration_date"))
+               .select(F.trunc("registration_date", "month").alias("cohort_month"), "user_id").distinct())
+    sizes = members.groupBy("cohort_month").agg(F.count(_one()).alias("cohort_users"))
+    active = (view_fact.where(_nn("user_id", "viewed_at"))
+              .select("user_id", F.trunc(F.to_date("viewed_at"), "month").alias("activity_month")).distinct())
+    months = F.months_between("activity_month", "cohort_month").cast("int")
+    return (members.join(active, "user_id")
+            .groupBy("cohort_month", months.alias("months_since"))
+            .agg(F.count(_one()).alias("active_users"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "active_users", "cohort_users",
+                    (F.col("active_users") / F.col("cohort_users")).cast("double").alias("share")))
+
+
+COURSE_RETENTION_BY_COHORT_SQL = CORE_TABLES_SQL + """
+, members AS (SELECT DISTINCT CAST(date_trunc('month', registration_date) AS DATE) AS cohort_month, user_id
+              FROM dim_user WHERE user_id IS NOT NULL AND registration_date IS NOT NULL),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_users FROM members GROUP BY 1),
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', viewed_at) AS DATE) AS activity_month
+           FROM fact_lesson_views WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL)
+SELECT m.cohort_month, CAST(date_diff('month', m.cohort_month, a.activity_month) AS INTEGER) AS months_since,
+       COUNT(*) AS active_users, s.cohort_users, COUNT(*) / CAST(s.cohort_users AS DOUBLE) AS share
+FROM members m JOIN active a ON a.user_id = m.user_id JOIN sizes s ON s.cohort_month = m.cohort_month
+GROUP BY m.cohort_month, months_since, s.cohort_users
+"""
+
+
 # --- entry points over a source snapshot folder -----------------------------
 
 def _core(spark, folder) -> Core:
@@ -503,6 +585,16 @@ def unenrolled_viewers_at(spark, folder):
     return unenrolled_viewers(c.fact_enrollments, c.fact_lesson_views)
 
 
+def lesson_dropoff_at(spark, folder):
+    c = _core(spark, folder)
+    return lesson_dropoff(c.dim_lesson, c.fact_enrollments, c.fact_lesson_views)
+
+
+def course_retention_by_cohort_at(spark, folder):
+    c = _core(spark, folder)
+    return course_retention_by_cohort(c.dim_user, c.fact_lesson_views)
+
+
 # Each report's entry point with its reference SQL.
 REPORTS_WITH_SQL = {
     "daily_lesson_views": (daily_lesson_views_at, DAILY_LESSON_VIEWS_SQL),
@@ -522,4 +614,6 @@ REPORTS_WITH_SQL = {
     "top_viewers": (top_viewers_at, TOP_VIEWERS_SQL),
     "views_before_enrollment": (views_before_enrollment_at, VIEWS_BEFORE_ENROLLMENT_SQL),
     "unenrolled_viewers": (unenrolled_viewers_at, UNENROLLED_VIEWERS_SQL),
+    "lesson_dropoff": (lesson_dropoff_at, LESSON_DROPOFF_SQL),
+    "course_retention_by_cohort": (course_retention_by_cohort_at, COURSE_RETENTION_BY_COHORT_SQL),
 }

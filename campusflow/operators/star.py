@@ -34,27 +34,53 @@ class Core:
         return getattr(self, name)
 
 
-# Reference SQL (DuckDB dialect) for the core tables of one load, written over the
-# raw source tables as common table expressions. Report SQL appends a SELECT to it.
-CORE_TABLES_SQL = """
-WITH dim_user AS (
+def core_tables_sql(loads: int = 1) -> str:
+    """Reference SQL (DuckDB dialect): the core tables after ``loads`` appending
+    core loads over empty core, as common table expressions over the raw
+    source tables. Dimensions and enrollments hold ``loads`` copies of one
+    load; the view fact holds loads * (loads + 1) / 2 copies, because run k
+    joins a lesson dimension that already holds k copies. Report SQL appends
+    further expressions or a SELECT.
+    """
+    once = """
+WITH dim_user_once AS (
     SELECT CAST(user_id AS INTEGER) AS user_id, name, CAST(TRIM(age) AS INTEGER) AS age, email,
            CAST(LEFT(registration_date, 10) AS DATE) AS registration_date
     FROM users),
-dim_course AS (
+dim_course_once AS (
     SELECT CAST(course_id AS INTEGER) AS course_id, title, category FROM courses),
-dim_lesson AS (
+dim_lesson_once AS (
     SELECT CAST(lesson_id AS INTEGER) AS lesson_id, CAST(course_id AS INTEGER) AS course_id,
            title, duration_min
     FROM lessons),
-fact_enrollments AS (
+fact_enrollments_once AS (
     SELECT CAST(user_id AS INTEGER) AS user_id, CAST(course_id AS INTEGER) AS course_id,
            CAST(enrolled_at AS DATE) AS enrolled_at
     FROM enrollments),
-fact_lesson_views AS (
+fact_lesson_views_once AS (
     SELECT CAST(v.user_id AS INTEGER) AS user_id, d.lesson_id, d.course_id, v.viewed_at
-    FROM lesson_views v JOIN dim_lesson d ON v.lesson_id = d.lesson_id)
-"""
+    FROM lesson_views v JOIN dim_lesson_once d ON v.lesson_id = d.lesson_id)"""
+
+    def copies(name: str, k: int) -> str:
+        return " UNION ALL ".join([f"SELECT * FROM {name}_once"] * k)
+
+    views = loads * (loads + 1) // 2
+    return once + "".join(
+        f",\n{name} AS ({copies(name, k)})"
+        for name, k in (("dim_user", loads), ("dim_course", loads), ("dim_lesson", loads),
+                        ("fact_enrollments", loads), ("fact_lesson_views", views))) + "\n"
+
+
+CORE_TABLES_SQL = core_tables_sql(1)
+
+
+def core_counts_sql(loads: int = 1, with_runs: bool = False) -> str:
+    """Reference SQL: (table_name[, runs], row_count) of the core after ``loads`` loads."""
+    runs = f"CAST({loads} AS INTEGER) AS runs, " if with_runs else ""
+    return core_tables_sql(loads) + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, {runs}COUNT(*) AS row_count FROM {t}"
+        for t in ("dim_user", "dim_course", "dim_lesson", "fact_enrollments", "fact_lesson_views"))
+
 
 DIM_USER_SQL = CORE_TABLES_SQL + "SELECT * FROM dim_user"
 DIM_COURSE_SQL = CORE_TABLES_SQL + "SELECT * FROM dim_course"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import star
+from campusflow.operators.star import core_counts_sql
 from campusflow.plans.warehouse import Warehouse
 from campusflow.schemas import CORE_TABLES, SOURCE_TABLES
 from campusflow.sources.tables import Sources, read_sources
@@ -111,3 +112,10 @@ def core_load_n_runs(spark: SparkSession, folder: str, runs: int = 3) -> DataFra
 def core_load_overwrite(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     """Idempotent core load, run ``runs`` times: counts equal a single load."""
     return core_load_runs(spark, folder, runs=runs, mode="overwrite").drop("runs")
+
+
+# Reference SQL (DuckDB) over the raw tables: core row counts after the loads.
+CORE_LOAD_SQL = core_counts_sql(loads=1)
+CORE_LOAD_RERUN_SQL = core_counts_sql(loads=2)
+CORE_LOAD_N_RUNS_SQL = core_counts_sql(loads=3, with_runs=True)
+CORE_LOAD_OVERWRITE_SQL = core_counts_sql(loads=1)

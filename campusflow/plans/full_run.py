@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.plans.core import load_core
+from campusflow.operators.marts import mart_counts_sql
+from campusflow.operators.star import core_counts_sql
 from campusflow.plans.marts import build_marts
-from campusflow.plans.staging import load_staging
+from campusflow.plans.staging import STAGING_LOAD_SQL, load_staging
 from campusflow.plans.warehouse import Warehouse
 from campusflow.sources.tables import Sources, read_sources
 
@@ -34,3 +36,10 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "end-to-end")
     return run_warehouse(wh, read_sources(spark, folder)).orderBy(
         F.expr("case layer when 'staging' then 0 when 'core' then 1 else 2 end"), "table_name")
+
+
+# Reference SQL (DuckDB) over the raw tables: the 13 (layer, table, rows) rows.
+WAREHOUSE_END_TO_END_SQL = (
+    f"SELECT 'staging' AS layer, table_name, row_count FROM ({STAGING_LOAD_SQL})\nUNION ALL\n"
+    f"SELECT 'core', table_name, row_count FROM ({core_counts_sql(1)})\nUNION ALL\n"
+    f"SELECT 'mart', mart_name, row_count FROM ({mart_counts_sql(1)})")

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.marts import MART_DISTRIBUTION, build_mart
+from campusflow.operators.marts import MART_DISTRIBUTION, MART_TOTAL_COLUMN, build_mart, mart_counts_sql, mart_sql
 from campusflow.plans.core import load_core, stored_core
 from campusflow.plans.warehouse import Warehouse
 from campusflow.sources.tables import read_sources
@@ -68,13 +68,6 @@ def mart_counts(wh: Warehouse, marts=MARTS) -> DataFrame:
     return out
 
 
-MART_TOTAL_COLUMN = {
-    "lesson_popularity_summary": "total_views",
-    "inactive_users_summary": "enrollments_count",
-    "course_completion_rate": "lessons_viewed",
-}
-
-
 def mart_totals(wh: Warehouse, phase: str, marts=MARTS) -> DataFrame:
     """(mart_name, phase, row_count, total) of the marts as stored now."""
     parts = [wh.read("mart", name)
@@ -158,3 +151,16 @@ def mart_staleness(spark: SparkSession, folder: str) -> DataFrame:
                                    "mart_name string, phase string, row_count bigint, total bigint")
     refresh_marts(wh)
     return before.unionByName(mart_totals(wh, "after_refresh"))
+
+
+# Reference SQL (DuckDB) over the raw tables for the stored marts and their counts.
+LESSON_POPULARITY_MART_SQL = mart_sql("lesson_popularity_summary")
+INACTIVE_USERS_MART_SQL = mart_sql("inactive_users_summary")
+COURSE_COMPLETION_MART_SQL = mart_sql("course_completion_rate")
+LESSON_POPULARITY_AFTER_RERUN_SQL = mart_sql("lesson_popularity_summary", loads=2)
+INACTIVE_USERS_AFTER_RERUN_SQL = mart_sql("inactive_users_summary", loads=2)
+COURSE_COMPLETION_AFTER_RERUN_SQL = mart_sql("course_completion_rate", loads=2)
+MARTS_BUILD_SQL = mart_counts_sql(loads=1)
+MARTS_REFRESH_SQL = mart_counts_sql(loads=2)
+MART_STALENESS_SQL = (mart_counts_sql(1, "before_refresh", with_totals=True) + "\nUNION ALL\n"
+                      + mart_counts_sql(2, "after_refresh", with_totals=True))

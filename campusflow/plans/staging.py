@@ -144,3 +144,16 @@ def staging_paged_copy(spark: SparkSession, folder: str, page_size: int = 1000)
 COPY_USERS_BY_NAME_SQL = """
 SELECT registration_date, email, age, name, user_id, CAST(NULL AS VARCHAR) AS note FROM users
 """
+
+
+# Reference SQL (DuckDB) over the raw tables: staging equals its sources.
+STAGING_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in SOURCE_TABLES)
+STAGING_RECONCILIATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS source_rows, COUNT(*) AS staging_rows, TRUE AS equal FROM {t}"
+    for t in SOURCE_TABLES)
+STAGING_PAGED_COPY_SQL = """
+SELECT CAST((position - 1) // 1000 AS INTEGER) AS page_no, COUNT(*) AS rows
+FROM (SELECT ROW_NUMBER() OVER (ORDER BY user_id NULLS LAST) AS position FROM users)
+GROUP BY 1
+"""

@@ -79,16 +79,27 @@ def ascending_nulls_last(df: DataFrame, column: str | None = None) -> Column:
     return F.col(f"`{column or df.columns[0]}`").asc_nulls_last()
 
 
+# Pages ending within this many rows are served by a take-ordered plan, in which
+# every task keeps offset + limit rows; deeper pages number rows globally.
+TAKE_ORDERED_MAX = 100_000
+
+
 def ordered_page(df: DataFrame, limit: int = 1000, offset: int = 0, column: str | None = None) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of ``df`` sorted by ``column`` (default:
-    the first column) ascending, NULLs last. Planned as a distributed
-    take-ordered: each task keeps at most ``offset+limit`` rows."""
+    the first column) ascending, NULLs last. Shallow pages are a distributed
+    take-ordered; deep pages use global positions, so no task holds
+    ``offset`` rows in memory."""
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must be non-negative")
     order = ascending_nulls_last(df, column)
     if limit == 0:
         return df.limit(0)
-    return df.orderBy(order).offset(offset).limit(limit)
+    if offset + limit <= TAKE_ORDERED_MAX:
+        return df.orderBy(order).offset(offset).limit(limit)
+    # Deep pages: number rows globally (distributed) and keep the window.
+    positioned = with_positions(df, [order], "_position")
+    return (positioned.where((F.col("_position") >= offset) & (F.col("_position") < offset + limit))
+            .orderBy("_position").drop("_position"))
 
 
 def ordered_page_at(spark: SparkSession, folder: str, limit: int = 1000, offset: int = 0) -> DataFrame:
@@ -105,7 +116,11 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     Ties in ``order`` are broken by the sort's own placement.
     """
     checkpoint_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
+    # A unique tie-breaker after the sort keys lets the range partitioner split
+    # a value held by very many rows (a hot key, or NULLs) across tasks.
+    tagged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .orderBy(*order, F.col("_tie"))
+              .drop("_tie")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -135,3 +150,6 @@ SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type
   ('lesson_views', 3, 'viewed_at', 'timestamp_ntz')
 ) AS t(table_name, position, column_name, data_type)
 """
+
+# Reference SQL (DuckDB): a key-range read returns the table's rows unchanged.
+SOURCE_READ_KEY_RANGES_SQL = "SELECT user_id, lesson_id, viewed_at FROM lesson_views"

@@ -45,6 +45,14 @@ def test_ordered_page(spark):
     assert extract.ordered_page(df, 10, 10**6).count() == 0
 
 
+def test_deep_page_uses_positions(spark, monkeypatch):
+    df = _views(spark)
+    order = sorted((r.user_id for r in df.collect()), key=lambda u: (u is None, u or 0))
+    monkeypatch.setattr(extract, "TAKE_ORDERED_MAX", 100)
+    page = extract.ordered_page(df, 250, 2900).collect()
+    assert [r.user_id for r in page] == order[2900:3150]
+
+
 def test_positions_are_a_permutation(spark):
     df = _views(spark)
     pos = extract.with_positions(df, [extract.ascending_nulls_last(df)], "p")

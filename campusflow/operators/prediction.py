@@ -41,11 +41,9 @@ def user_features(user_dim: DataFrame, enrollment_fact: DataFrame, view_fact: Da
            .agg(F.count(F.lit(1)).alias("enrollments"), F.count_distinct("course_id").alias("courses"),
                 F.min("enrolled_at").alias("first_enrolled"), F.max("enrolled_at").alias("last_enrolled"),
                 F.max((F.col("course_id") == INTRO_COURSE_ID).cast("int")).alias("took_intro_course")))
-    latest = enrollment_fact.agg(F.max("enrolled_at").alias("as_of"))
+    latest = enrollment_fact.agg(F.max("enrolled_at")).scalar()
     viewers = view_fact.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("viewed", F.lit(1))
-    rows = (users.join(enr, "user_id").join(viewers, "user_id", "left")
-            .join(F.broadcast(latest.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k"))
-            .drop("_k"))
+    rows = users.join(enr, "user_id").join(viewers, "user_id", "left").withColumn("as_of", latest)
     return rows.select(
         "user_id",
         F.coalesce(F.col("age"), F.lit(30)).cast("double").alias("age"),

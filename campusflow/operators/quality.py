@@ -93,8 +93,8 @@ def core_cast_validation(sources: Sources) -> DataFrame:
     parts = []
     for table, df in sources.items():
         types = {f.name: f.dataType for f in df.schema.fields}
-        checks = [(c, int32_is_valid(F.col(c), types[c])) for c in INTEGER_COLUMNS.get(table, [])]
-        checks += [(c, iso_date_is_valid(F.col(c).cast("string"))) for c in DATE_TEXT_COLUMNS.get(table, [])]
+        checks = [(c, int32_is_valid(c, types[c])) for c in INTEGER_COLUMNS.get(table, [])]
+        checks += [(c, iso_date_is_valid(c)) for c in DATE_TEXT_COLUMNS.get(table, [])]
         for col, valid in checks:
             parts.append(df.where(F.col(col).isNotNull() & ~F.coalesce(valid, F.lit(False)))
                          .groupBy(F.col(col).cast("string").alias("bad_value")).agg(F.count(F.lit(1)).alias("rows"))

@@ -355,17 +355,15 @@ def top_viewers(view_fact: DataFrame, k: int = 100) -> DataFrame:
     share of all view rows.
 
     Per-user counts are aggregated first; the top k is a distributed
-    take-ordered (each task keeps k rows), and the grand total is one
-    aggregate row joined back by broadcast.
+    take-ordered (each task keeps k rows), and the grand total is a scalar
+    subquery.
     """
     per_user = view_fact.where(_nn("user_id")).groupBy("user_id").agg(F.count(_one()).alias("views"))
     top = per_user.orderBy(F.col("views").desc(), F.col("user_id").asc()).limit(k)
-    total = view_fact.agg(F.count(_one()).alias("total_rows")).withColumn("_k", _one())
+    total_rows = view_fact.agg(F.count(_one())).scalar()
     ranked = top.withColumn("rank", F.row_number().over(
         Window.partitionBy(F.lit(1)).orderBy(F.col("views").desc(), F.col("user_id").asc())))
-    return (ranked.withColumn("_k", _one()).join(F.broadcast(total), "_k")
-            .select("rank", "user_id", "views",
-                    (F.col("views") / F.col("total_rows")).cast("double").alias("share")))
+    return ranked.select("rank", "user_id", "views", (F.col("views") / total_rows).cast("double").alias("share"))
 
 
 TOP_VIEWERS_SQL = CORE_TABLES_SQL + """

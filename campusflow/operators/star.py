@@ -105,11 +105,11 @@ def dim_user(users: DataFrame) -> DataFrame:
     taken from the start of ISO text. Names and e-mails pass unchanged."""
     t = _types(users)
     return users.select(
-        to_int32(F.col("user_id"), t["user_id"], "users.user_id").alias("user_id"),
+        to_int32("user_id", t["user_id"], "users.user_id").alias("user_id"),
         F.col("name").cast("string").alias("name"),
-        to_int32(F.col("age"), t["age"], "users.age").alias("age"),
+        to_int32("age", t["age"], "users.age").alias("age"),
         F.col("email").cast("string").alias("email"),
-        to_date_strict(F.col("registration_date"), t["registration_date"],
+        to_date_strict("registration_date", t["registration_date"],
                        "users.registration_date").alias("registration_date"),
     )
 
@@ -118,7 +118,7 @@ def dim_course(courses: DataFrame) -> DataFrame:
     """Courses with a 32-bit id; title and category unchanged (case and spaces kept)."""
     t = _types(courses)
     return courses.select(
-        to_int32(F.col("course_id"), t["course_id"], "courses.course_id").alias("course_id"),
+        to_int32("course_id", t["course_id"], "courses.course_id").alias("course_id"),
         F.col("title").cast("string").alias("title"),
         F.col("category").cast("string").alias("category"),
     )
@@ -128,10 +128,10 @@ def dim_lesson(lessons: DataFrame) -> DataFrame:
     """Lessons with 32-bit ids; the course is not checked against the catalog."""
     t = _types(lessons)
     return lessons.select(
-        to_int32(F.col("lesson_id"), t["lesson_id"], "lessons.lesson_id").alias("lesson_id"),
-        to_int32(F.col("course_id"), t["course_id"], "lessons.course_id").alias("course_id"),
+        to_int32("lesson_id", t["lesson_id"], "lessons.lesson_id").alias("lesson_id"),
+        to_int32("course_id", t["course_id"], "lessons.course_id").alias("course_id"),
         F.col("title").cast("string").alias("title"),
-        to_int32(F.col("duration_min"), t["duration_min"], "lessons.duration_min").alias("duration_min"),
+        to_int32("duration_min", t["duration_min"], "lessons.duration_min").alias("duration_min"),
     )
 
 
@@ -139,9 +139,9 @@ def fact_enrollments(enrollments: DataFrame) -> DataFrame:
     """Enrollments with 32-bit ids and the enrollment time cut to its date."""
     t = _types(enrollments)
     return enrollments.select(
-        to_int32(F.col("user_id"), t["user_id"], "enrollments.user_id").alias("user_id"),
-        to_int32(F.col("course_id"), t["course_id"], "enrollments.course_id").alias("course_id"),
-        to_date_strict(F.col("enrolled_at"), t["enrolled_at"], "enrollments.enrolled_at").alias("enrolled_at"),
+        to_int32("user_id", t["user_id"], "enrollments.user_id").alias("user_id"),
+        to_int32("course_id", t["course_id"], "enrollments.course_id").alias("course_id"),
+        to_date_strict("enrolled_at", t["enrolled_at"], "enrollments.enrolled_at").alias("enrolled_at"),
     )
 
 
@@ -156,13 +156,13 @@ def fact_lesson_views(lesson_views: DataFrame, lesson_dim: DataFrame) -> DataFra
     with adaptive skew handling for hot lessons.
     """
     t = _types(lesson_views)
-    v = lesson_views.alias("v")
-    d = lesson_dim.select("lesson_id", "course_id").alias("d")
-    return (v.join(d, F.col("v.lesson_id") == F.col("d.lesson_id"), "inner")
-            .select(to_int32(F.col("v.user_id"), t["user_id"], "lesson_views.user_id").alias("user_id"),
-                    F.col("d.lesson_id").alias("lesson_id"),
-                    F.col("d.course_id").alias("course_id"),
-                    to_wall_clock(F.col("v.viewed_at")).alias("viewed_at")))
+    v = lesson_views.select(F.col("user_id").alias("v_user_id"), F.col("lesson_id").alias("v_lesson_id"),
+                            F.col("viewed_at").alias("v_viewed_at"))
+    d = lesson_dim.select("lesson_id", "course_id")
+    return (v.join(d, F.col("v_lesson_id") == F.col("lesson_id"), "inner")
+            .select(to_int32("v_user_id", t["user_id"], "lesson_views.user_id").alias("user_id"),
+                    "lesson_id", "course_id",
+                    to_wall_clock(F.col("v_viewed_at")).alias("viewed_at")))
 
 
 def rejected_lesson_views(lesson_views: DataFrame, lessons: DataFrame) -> DataFrame:

@@ -122,3 +122,16 @@ def test_paged_copy(spark, wh):
     assert sorted(map(tuple, wh.read("staging", "users").collect()), key=str) == sorted(rows, key=str)
     empty = staging_plans.paged_copy(wh, source.limit(0), "empty", 1000)
     assert empty.count() == 0 and wh.row_count("staging", "empty") == 0
+
+
+def test_staging_fails_only_the_table_with_an_unknown_column(spark, wh):
+    sources = golden_sources(spark)
+    staging_plans.load_staging(wh, sources).collect()
+    wider = sources.courses.withColumn("owner", F.lit("x"))
+    changed = type(sources)(sources.users, wider, sources.lessons, sources.enrollments, sources.lesson_views)
+    wh.append("staging", "users", sources.users)
+    with pytest.raises(staging_plans.StagingLoadError, match="courses"):
+        staging_plans.load_staging(wh, changed)
+    assert wh.row_count("staging", "users") == 5
+    assert wh.read("staging", "courses").columns == ["course_id", "title", "category"]
+    assert wh.row_count("staging", "courses") == 3

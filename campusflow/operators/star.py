@@ -11,7 +11,7 @@ the results.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +20,45 @@ from campusflow.functions.casts import to_date_strict, to_int32, to_wall_clock
 from campusflow.sources.tables import Sources
 
 
-@dataclass(frozen=True)
 class Core:
-    """The five core tables."""
+    """The five core tables, each built on first use (lazily, as DataFrames)."""
 
-    dim_user: DataFrame
-    dim_course: DataFrame
-    dim_lesson: DataFrame
-    fact_enrollments: DataFrame
-    fact_lesson_views: DataFrame
+    NAMES = ("dim_user", "dim_course", "dim_lesson", "fact_enrollments", "fact_lesson_views")
+
+    def __init__(self, dim_user=None, dim_course=None, dim_lesson=None, fact_enrollments=None,
+                 fact_lesson_views=None, builder: Callable[[str], DataFrame] | None = None):
+        self._frames = {"dim_user": dim_user, "dim_course": dim_course, "dim_lesson": dim_lesson,
+                        "fact_enrollments": fact_enrollments, "fact_lesson_views": fact_lesson_views}
+        self._builder = builder
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            raise KeyError(name)
+        if self._frames[name] is None:
+            if self._builder is None:
+                raise ValueError(f"no {name} table given")
+            self._frames[name] = self._builder(name)
+        return self._frames[name]
+
+    @property
+    def dim_user(self) -> DataFrame:
+        return self.table("dim_user")
+
+    @property
+    def dim_course(self) -> DataFrame:
+        return self.table("dim_course")
+
+    @property
+    def dim_lesson(self) -> DataFrame:
+        return self.table("dim_lesson")
+
+    @property
+    def fact_enrollments(self) -> DataFrame:
+        return self.table("fact_enrollments")
+
+    @property
+    def fact_lesson_views(self) -> DataFrame:
+        return self.table("fact_lesson_views")
 
 
 def core_tables_sql(loads: int = 1) -> str:
@@ -176,15 +203,20 @@ def rejected_lesson_views(lesson_views: DataFrame, lessons: DataFrame) -> DataFr
 
 
 def build_core(sources: Sources) -> Core:
-    """The core tables of one load over empty core, computed lazily."""
-    lesson_dim = dim_lesson(sources.lessons)
-    return Core(
-        dim_user=dim_user(sources.users),
-        dim_course=dim_course(sources.courses),
-        dim_lesson=lesson_dim,
-        fact_enrollments=fact_enrollments(sources.enrollments),
-        fact_lesson_views=fact_lesson_views(sources.lesson_views, lesson_dim),
-    )
+    """The core tables of one load over empty core, each built lazily on first use."""
+    def build(name: str) -> DataFrame:
+        if name == "dim_user":
+            return dim_user(sources.users)
+        if name == "dim_course":
+            return dim_course(sources.courses)
+        if name == "dim_lesson":
+            return dim_lesson(sources.lessons)
+        if name == "fact_enrollments":
+            return fact_enrollments(sources.enrollments)
+        return fact_lesson_views(sources.lesson_views, core.dim_lesson)
+
+    core = Core(builder=build)
+    return core
 
 
 # Entry points over a source snapshot folder: the core tables of one load,

@@ -22,18 +22,18 @@ from pyspark.sql import functions as F
 from campusflow.operators import star
 from campusflow.operators.star import core_counts_sql
 from campusflow.plans.warehouse import Warehouse
-from campusflow.schemas import CORE_TABLES, SOURCE_TABLES
+from campusflow.schemas import CORE_TABLES
 from campusflow.sources.tables import Sources, read_sources
 
 
 def staged_sources(wh: Warehouse) -> Sources:
     """The staging layer's five tables."""
-    return Sources(*(wh.read("staging", name) for name in SOURCE_TABLES))
+    return Sources(loader=lambda name: wh.read("staging", name))
 
 
 def stored_core(wh: Warehouse) -> star.Core:
     """The core layer's five stored tables."""
-    return star.Core(*(wh.read("core", name) for name in CORE_TABLES))
+    return star.Core(builder=lambda name: wh.read("core", name))
 
 
 def _write(wh: Warehouse, name: str, df: DataFrame, mode: str) -> None:

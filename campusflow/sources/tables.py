@@ -7,25 +7,54 @@ one ``<name>.parquet`` per table; a relational database is read through
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.schemas import SOURCE_TABLES
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The five operational tables of the course platform, untouched."""
+    """The five operational tables of the course platform, untouched.
 
-    users: DataFrame
-    courses: DataFrame
-    lessons: DataFrame
-    enrollments: DataFrame
-    lesson_views: DataFrame
+    Built from DataFrames, or from a loader called the first time a table is
+    used, so a report reads (and plans) only the tables it needs.
+    """
+
+    def __init__(self, users=None, courses=None, lessons=None, enrollments=None, lesson_views=None,
+                 loader: Callable[[str], DataFrame] | None = None):
+        self._frames = {"users": users, "courses": courses, "lessons": lessons,
+                        "enrollments": enrollments, "lesson_views": lesson_views}
+        self._loader = loader
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            raise KeyError(name)
+        if self._frames[name] is None:
+            if self._loader is None:
+                raise ValueError(f"no {name} table given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    @property
+    def users(self) -> DataFrame:
+        return self.table("users")
+
+    @property
+    def courses(self) -> DataFrame:
+        return self.table("courses")
+
+    @property
+    def lessons(self) -> DataFrame:
+        return self.table("lessons")
+
+    @property
+    def enrollments(self) -> DataFrame:
+        return self.table("enrollments")
+
+    @property
+    def lesson_views(self) -> DataFrame:
+        return self.table("lesson_views")
 
     def items(self):
         return [(name, self.table(name)) for name in SOURCE_TABLES]
@@ -41,5 +70,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """Read all five source tables from a Parquet snapshot folder (lazily)."""
-    return Sources(*(read_table(spark, folder, name) for name in SOURCE_TABLES))
+    """The five source tables of a Parquet snapshot folder, each read on first use."""
+    return Sources(loader=lambda name: read_table(spark, folder, name))

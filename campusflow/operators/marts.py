@@ -7,8 +7,8 @@
 - ``course_completion_rate``: per enrolled user and course, the share of the
   course's lessons the user viewed.
 
-The counting rules are those of the warehouse's original SQL, including its
-quirks: an unviewed lesson reports one view (the NULL-extended row of the outer
+The counting rules are kept exactly as the reports have always defined them,
+quirks included: an unviewed lesson reports one view (the NULL-extended row of the outer
 join counts), repeated dimension rows multiply counts, and all unknown users of
 a course merge into one row with a NULL user. Each plan shrinks the large fact
 before joining (aggregate first, then join the small result), which gives the

@@ -2,7 +2,7 @@
 
 The three dimensions load first (concurrently), then the two facts; the view
 fact joins the lesson dimension as stored by this run. The default mode
-appends, as the original warehouse does, so rerunning on unchanged staging
+appends, which existing reports rely on, so rerunning on unchanged staging
 duplicates core rows (the view fact grows as n(n+1)/2 copies after n runs,
 because each run joins an already duplicated lesson dimension). Mode
 ``"overwrite"`` replaces each core table atomically instead, making reruns

@@ -2,7 +2,7 @@
 
     python -m campusflow all --sources /data/extract --warehouse /data/wh
     python -m campusflow staging --sources /data/extract --warehouse /data/wh
-    python -m campusflow core --warehouse /data/wh [--overwrite]
+    python -m campusflow core --warehouse /data/wh [--overwrite] [--validate] [--quarantine]
     python -m campusflow marts --warehouse /data/wh
     python -m campusflow refresh --warehouse /data/wh
     python -m campusflow report course_funnel --sources /data/extract [--out /data/out/course_funnel]
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--warehouse", help="warehouse folder (shared storage on a cluster)")
     parser.add_argument("--prefix", default="campus", help="catalog database prefix of the warehouse")
     parser.add_argument("--overwrite", action="store_true", help="replace core tables instead of appending")
+    parser.add_argument("--validate", action="store_true", help="check every cast input before loading core")
+    parser.add_argument("--quarantine", action="store_true", help="store views the core drops, with the reason")
     parser.add_argument("--out", help="write the report here as Parquet instead of printing it")
     args = parser.parse_args(argv)
     spark = _session()
@@ -66,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "staging":
         result = load_staging(wh, read_sources(spark, args.sources))
     elif args.job == "core":
-        result = load_core(wh, mode=mode)
+        result = load_core(wh, mode=mode, validate=args.validate, quarantine=args.quarantine)
     elif args.job == "marts":
         result = build_marts(wh)
     else:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import star
+from campusflow.operators.quality import core_cast_validation
 from campusflow.operators.star import core_counts_sql
 from campusflow.plans.warehouse import Warehouse
 from campusflow.schemas import CORE_TABLES
@@ -51,9 +52,37 @@ def _run_all(jobs) -> None:
             future.result()
 
 
-def load_core(wh: Warehouse, sources: Sources | None = None, mode: str = "append") -> DataFrame:
-    """Load core from staging (or from the given sources). Returns (table_name, row_count)."""
+class CastValidationError(ValueError):
+    """Staging holds values the core casts would reject; nothing was loaded."""
+
+
+def validate_casts(src: Sources, sample_size: int = 20) -> None:
+    """Raise ``CastValidationError`` listing (a few of) the raw values the core
+    casts would reject. One aggregation pass over the converted columns."""
+    bad = core_cast_validation(src)
+    found = bad.limit(sample_size).collect()
+    if found:
+        listed = "; ".join(f"{r.table_name}.{r.column_name}={r.bad_value!r} ({r.rows} rows)" for r in found)
+        raise CastValidationError(f"core casts would fail: {listed}")
+
+
+def quarantine_rejected_views(wh: Warehouse, src: Sources, mode: str = "append") -> None:
+    """Store the raw views the view fact drops (NULL or unknown lesson) in the
+    core table ``rejected_lesson_views``, with the reason."""
+    _write(wh, "rejected_lesson_views", star.rejected_lesson_views(src.lesson_views, src.lessons), mode)
+
+
+def load_core(wh: Warehouse, sources: Sources | None = None, mode: str = "append", validate: bool = False,
+              quarantine: bool = False) -> DataFrame:
+    """Load core from staging (or from the given sources). Returns (table_name, row_count).
+
+    With ``validate`` every value the casts convert is checked first, and a
+    bad value stops the load before anything is written. With ``quarantine``
+    the views the fact drops are stored in ``rejected_lesson_views``.
+    """
     src = sources if sources is not None else staged_sources(wh)
+    if validate:
+        validate_casts(src)
     _run_all([
         lambda: _write(wh, "dim_user", star.dim_user(src.users), mode),
         lambda: _write(wh, "dim_course", star.dim_course(src.courses), mode),
@@ -63,7 +92,7 @@ def load_core(wh: Warehouse, sources: Sources | None = None, mode: str = "append
     _run_all([
         lambda: _write(wh, "fact_enrollments", star.fact_enrollments(src.enrollments), mode),
         lambda: _write(wh, "fact_lesson_views", star.fact_lesson_views(src.lesson_views, stored_lessons), mode),
-    ])
+    ] + ([lambda: quarantine_rejected_views(wh, src, mode)] if quarantine else []))
     return core_counts(wh)
 
 
@@ -85,6 +114,14 @@ def core_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_core(wh)
 
 
+def rejected_lesson_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the raw views a core load drops, in a fresh warehouse, and
+    read the quarantine table back."""
+    wh = Warehouse.fresh(spark, "quarantine")
+    quarantine_rejected_views(wh, read_sources(spark, folder))
+    return wh.read("core", "rejected_lesson_views")
+
+
 def core_load_runs(spark: SparkSession, folder: str, runs: int = 3, mode: str = "append") -> DataFrame:
     """Load core ``runs`` times in sequence on unchanged staging data.
     Returns (table_name, runs, row_count) after the last run."""

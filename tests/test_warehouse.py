@@ -135,3 +135,21 @@ def test_staging_fails_only_the_table_with_an_unknown_column(spark, wh):
     assert wh.row_count("staging", "users") == 5
     assert wh.read("staging", "courses").columns == ["course_id", "title", "category"]
     assert wh.row_count("staging", "courses") == 3
+
+
+def test_validated_load_stops_before_writing(spark, wh):
+    # A made-up bad age that the core cast rejects.
+    g = golden_sources(spark)
+    users = g.users.unionByName(spark.createDataFrame([(6, "Zed", "x9", None, "2025-01-01")], g.users.schema))
+    bad = type(g)(users, g.courses, g.lessons, g.enrollments, g.lesson_views)
+    with pytest.raises(core_plans.CastValidationError, match="users.age='x9'"):
+        core_plans.load_core(wh, bad, validate=True)
+    assert not wh.exists("core", "dim_course")
+
+
+def test_quarantine_holds_dropped_views(spark, wh):
+    counts = {r.table_name: r.row_count for r in core_plans.load_core(wh, golden_sources(spark),
+                                                                       quarantine=True).collect()}
+    rejected = wh.read("core", "rejected_lesson_views").collect()
+    assert [(r.lesson_id, r.reason) for r in rejected] == [(777, "unknown_lesson")]
+    assert counts["fact_lesson_views"] + len(rejected) == 10

@@ -498,6 +498,65 @@ GROUP BY m.cohort_month, months_since, s.cohort_users
 """
 
 
+def weekly_course_leaderboard(view_fact: DataFrame, k: int = 10) -> DataFrame:
+    """Per week (Monday start) the k courses with the most distinct viewers
+    (ties: more views, then smaller course id), with their rank.
+
+    Distinct (week, course, user) triples are counted per (week, course) first;
+    the ranking window sees one row per course of a week.
+    """
+    week = F.date_trunc("week", F.col("viewed_at")).cast("date")
+    per_course = (view_fact.where(_nn("course_id", "viewed_at")).withColumn("week_start", week)
+                  .groupBy("week_start", "course_id")
+                  .agg(F.count_distinct("user_id").alias("viewers"), F.count(_one()).alias("views")))
+    w = Window.partitionBy("week_start").orderBy(F.col("viewers").desc(), F.col("views").desc(),
+                                                 F.col("course_id").asc())
+    return (per_course.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("week_start", "rank", "course_id", "viewers", "views"))
+
+
+WEEKLY_COURSE_LEADERBOARD_SQL = CORE_TABLES_SQL + """
+, per_course AS (SELECT CAST(date_trunc('week', viewed_at) AS DATE) AS week_start, course_id,
+                        COUNT(DISTINCT user_id) AS viewers, COUNT(*) AS views
+                 FROM fact_lesson_views WHERE course_id IS NOT NULL AND viewed_at IS NOT NULL GROUP BY 1, 2)
+SELECT week_start, CAST(rank AS INTEGER) AS rank, course_id, viewers, views FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY week_start ORDER BY viewers DESC, views DESC, course_id) AS rank
+  FROM per_course)
+WHERE rank <= 10
+"""
+
+
+def enrollment_to_first_view(enrollment_fact: DataFrame, view_fact: DataFrame) -> DataFrame:
+    """Per enrolled (user, course): the first enrollment date, the first view of
+    the course on or after it, and the days between (NULL when none yet).
+
+    Both facts are reduced per (user, course, day) before the join.
+    """
+    first = (enrollment_fact.where(_nn("user_id", "course_id", "enrolled_at")).groupBy("user_id", "course_id")
+             .agg(F.min("enrolled_at").alias("first_enrolled")))
+    view_days = (view_fact.where(_nn("user_id", "course_id", "viewed_at"))
+                 .groupBy("user_id", "course_id", F.to_date("viewed_at").alias("view_date"))
+                 .agg(F.min("viewed_at").alias("first_that_day")))
+    f, v = first.alias("f"), view_days.alias("v")
+    after = (f.join(v, (F.col("f.user_id") == F.col("v.user_id")) & (F.col("f.course_id") == F.col("v.course_id"))
+                    & (F.col("v.view_date") >= F.col("f.first_enrolled")), "left")
+             .groupBy("f.user_id", "f.course_id", "f.first_enrolled")
+             .agg(F.min("first_that_day").alias("first_view")))
+    return after.select("user_id", "course_id", "first_enrolled", "first_view",
+                        F.datediff(F.to_date("first_view"), F.col("first_enrolled")).alias("days_to_first_view"))
+
+
+ENROLLMENT_TO_FIRST_VIEW_SQL = CORE_TABLES_SQL + """
+, first AS (SELECT user_id, course_id, MIN(enrolled_at) AS first_enrolled FROM fact_enrollments
+            WHERE user_id IS NOT NULL AND course_id IS NOT NULL AND enrolled_at IS NOT NULL GROUP BY 1, 2)
+SELECT f.user_id, f.course_id, f.first_enrolled, MIN(v.viewed_at) AS first_view,
+       CAST(CAST(MIN(v.viewed_at) AS DATE) - f.first_enrolled AS INTEGER) AS days_to_first_view
+FROM first f LEFT JOIN fact_lesson_views v
+  ON v.user_id = f.user_id AND v.course_id = f.course_id AND CAST(v.viewed_at AS DATE) >= f.first_enrolled
+GROUP BY 1, 2, 3
+"""
+
+
 # --- entry points over a source snapshot folder -----------------------------
 
 def _core(spark, folder) -> Core:
@@ -593,6 +652,15 @@ def course_retention_by_cohort_at(spark, folder):
     return course_retention_by_cohort(c.dim_user, c.fact_lesson_views)
 
 
+def weekly_course_leaderboard_at(spark, folder, k: int = 10):
+    return weekly_course_leaderboard(_core(spark, folder).fact_lesson_views, k)
+
+
+def enrollment_to_first_view_at(spark, folder):
+    c = _core(spark, folder)
+    return enrollment_to_first_view(c.fact_enrollments, c.fact_lesson_views)
+
+
 # Each report's entry point with its reference SQL.
 REPORTS_WITH_SQL = {
     "daily_lesson_views": (daily_lesson_views_at, DAILY_LESSON_VIEWS_SQL),
@@ -614,4 +682,6 @@ REPORTS_WITH_SQL = {
     "unenrolled_viewers": (unenrolled_viewers_at, UNENROLLED_VIEWERS_SQL),
     "lesson_dropoff": (lesson_dropoff_at, LESSON_DROPOFF_SQL),
     "course_retention_by_cohort": (course_retention_by_cohort_at, COURSE_RETENTION_BY_COHORT_SQL),
+    "weekly_course_leaderboard": (weekly_course_leaderboard_at, WEEKLY_COURSE_LEADERBOARD_SQL),
+    "enrollment_to_first_view": (enrollment_to_first_view_at, ENROLLMENT_TO_FIRST_VIEW_SQL),
 }

@@ -88,8 +88,8 @@ class Warehouse:
 
     def _versions(self, layer: str, table: str) -> list[int]:
         pattern = re.compile(rf"^{re.escape(table)}__v(\d+)$")
-        names = [t.name for t in self.spark.catalog.listTables(self.database(layer))]
-        return sorted(int(m.group(1)) for m in map(pattern.match, names) if m)
+        rows = self.spark.sql(f"SHOW TABLES IN `{self.database(layer)}` LIKE '{table}__v*'").collect()
+        return sorted(int(m.group(1)) for m in (pattern.match(r.tableName) for r in rows) if m)
 
     def current_version(self, layer: str, table: str) -> str:
         """The physical table the published view reads."""

@@ -36,7 +36,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _checks_row(table: str, values: DataFrame) -> DataFrame:
+def _as_check_rows(table: str, values: DataFrame) -> DataFrame:
     """Turn a one-row frame of named counts into (table_name, check_name, value) rows."""
     cols = values.columns
     stacked = values.select(F.explode(F.array(*[
@@ -54,14 +54,14 @@ def table_quality(name: str, df: DataFrame, sources: Sources) -> DataFrame:
     repeats = distinct_rows.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_rows"))
     repeated_keys = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
                      .agg(F.count(F.when(F.col("n") > 1, 1)).alias("repeated_keys")))
-    parts = [_checks_row(name, basic), _checks_row(name, repeats), _checks_row(name, repeated_keys)]
+    parts = [_as_check_rows(name, basic), _as_check_rows(name, repeats), _as_check_rows(name, repeated_keys)]
     for check, col, ref_table, ref_col in REFERENCES.get(name, []):
         known = sources.table(ref_table).select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull()).distinct()
         # Rows are counted per id before the anti-join, so a heavy id is one row.
         per_id = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
         dangling = (per_id.join(known, col, "left_anti")
                     .agg(F.coalesce(F.sum("n"), F.lit(0)).alias(check)))
-        parts.append(_checks_row(name, dangling))
+        parts.append(_as_check_rows(name, dangling))
     return _union(parts)
 
 

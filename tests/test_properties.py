@@ -29,8 +29,8 @@ enrollments = st.lists(st.tuples(st.integers(1, 50), ids, ids, stamps), max_size
 views = st.lists(st.tuples(ids, ids.map(lambda i: None if i is None else 100 + i), stamps), max_size=15)
 
 
-def _duck(tables: dict, sql: str):
-    """Write the tables with Spark (types kept) and run the SQL in DuckDB."""
+def _duck_connection(tables: dict):
+    """Write the tables with Spark (types kept) and expose them to DuckDB."""
     con = duckdb.connect()
     folder = tempfile.mkdtemp(prefix="campusflow-prop-")
     for name, df in tables.items():
@@ -41,7 +41,11 @@ def _duck(tables: dict, sql: str):
             types = {"bigint": "BIGINT", "string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
             cols = ", ".join(f"{c} {types[t]}" for c, t in (part.split() for part in DDL[name].split(",")))
             con.execute(f"CREATE TABLE {name} ({cols})")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return con
+
+
+def _duck(tables: dict, sql: str):
+    return [tuple(r) for r in _duck_connection(tables).execute(sql).fetchall()]
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -62,3 +66,20 @@ def test_marts_match_reference_sql(spark, u, c, lz, e, v):
     ]
     for df, sql in cases:
         assert normalized(df.collect()) == normalized(_duck(tables, sql))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(users, courses, lessons, enrollments, views)
+def test_reports_match_reference_sql(spark, u, c, lz, e, v):
+    from campusflow.operators import reports
+    src = Sources(spark.createDataFrame(u, DDL["users"]), spark.createDataFrame(c, DDL["courses"]),
+                  spark.createDataFrame(lz, DDL["lessons"]), spark.createDataFrame(e, DDL["enrollments"]),
+                  spark.createDataFrame(v, DDL["lesson_views"]))
+    tables = dict(src.items())
+    con = _duck_connection(tables)
+    folder = tempfile.mkdtemp(prefix="campusflow-prop-")
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    for name, (fn, sql) in reports.REPORTS_WITH_SQL.items():
+        got = normalized(fn(spark, folder).collect())
+        assert got == normalized([tuple(r) for r in con.execute(sql).fetchall()]), name

@@ -153,3 +153,28 @@ def test_quarantine_holds_dropped_views(spark, wh):
     rejected = wh.read("core", "rejected_lesson_views").collect()
     assert [(r.lesson_id, r.reason) for r in rejected] == [(777, "unknown_lesson")]
     assert counts["fact_lesson_views"] + len(rejected) == 10
+
+
+@pytest.mark.parametrize("n", [0, 1000, 1001, 2500])
+def test_reload_replaces_old_rows(spark, wh, n):
+    wh.replace("staging", "t", spark.range(5000).selectExpr("id AS k", "'old' AS v"))
+    source = spark.range(n).selectExpr("id % 7 AS k", "'new' AS v")
+    wh.reload("staging", "t", source)
+    got = sorted(tuple(r) for r in wh.read("staging", "t").collect())
+    assert got == sorted(tuple(r) for r in source.collect())
+
+
+def test_marts_change_only_on_refresh(spark, wh):
+    import datetime as dt
+    sources = golden_sources(spark)
+    core_plans.load_core(wh, sources)
+    mart_plans.build_marts(wh).collect()
+    # A made-up view of lesson 103 by user 3, appended to the view fact.
+    extra = spark.createDataFrame([(3, 103, 10, dt.datetime(2025, 7, 11, 9, 0))],
+                                  "user_id int, lesson_id int, course_id int, viewed_at timestamp_ntz")
+    wh.append("core", "fact_lesson_views", extra)
+    assert wh.row_count("mart", "inactive_users_summary") == 1
+    mart_plans.refresh_marts(wh).collect()
+    assert wh.row_count("mart", "inactive_users_summary") == 0
+    lesson = [r for r in wh.read("mart", "lesson_popularity_summary").collect() if r.lesson_id == 103][0]
+    assert (lesson.total_views, lesson.unique_users) == (1, 1)

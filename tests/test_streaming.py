@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from campusflow.operators import marts, reports, star
 from campusflow.session import new_work_dir
 from campusflow.streaming import jobs
@@ -46,8 +48,10 @@ def test_stream_jobs_survive_restarts_and_late_rows(spark):
     daily = {r.view_date: (r.views, r.viewers) for r in jobs.read_daily_viewers(spark, base).collect()}
     expected_daily = {r.view_date: (r.views, r.viewers) for r in reports.daily_lesson_views(everything).collect()}
     assert daily == expected_daily
-    hourly = jobs.read_views_per_hour(spark, base).collect()
-    assert sum(r.views for r in hourly) == len(LESSON_VIEWS + late)
+    hourly = sorted((r.window_start, r.views, r.viewers) for r in jobs.read_views_per_hour(spark, base).collect())
+    batch_hours = (everything.where("viewed_at IS NOT NULL").groupBy(F.window("viewed_at", "1 hour").start.alias("w"))
+                   .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers")).collect())
+    assert hourly == sorted((r.w, r.views, r.viewers) for r in batch_hours)
     inactive = jobs.read_inactive_users(spark, base, core.dim_user, core.fact_enrollments).collect()
     assert [(r.user_id, r.enrollments_count) for r in inactive] == [(3, 3)]
     completion = jobs.read_course_completion(spark, base, core).collect()

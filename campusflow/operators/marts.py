@@ -102,33 +102,48 @@ def course_completion_rate(enrollment_fact: DataFrame, user_dim: DataFrame, cour
     unknown users keep a NULL user and merge per course; views count whatever
     their time, but only for courses the user enrolled in.
 
-    Plan: distinct (user, course) enrollments and distinct (user, course,
-    lesson) views, then one join on (user, course) and a distinct count per
-    group. Pre-counting lessons per user would break the merged NULL-user rows.
+    Plan: views are reduced once to distinct (user, course, lesson) triples.
+    For known users a group is one (user, course) pair, so its lessons viewed
+    are simply the pair's triple count, aggregated before any join. Unknown
+    and NULL users of a course merge into one row whose lessons viewed are the
+    distinct lessons over all their triples; those pairs are few, so that
+    branch is a semi-join against them. The large triples are shuffled once
+    for their distinct and once, pre-counted, per pair.
     """
     lessons_per_course = (lesson_dim.where(F.col("course_id").isNotNull())
                           .groupBy("course_id").agg(F.count(F.lit(1)).alias("lessons_in_course")))
     courses = (course_dim.where(F.col("course_id").isNotNull())
                .select("course_id", F.col("title").alias("course_title")).distinct())
     enrolled = (enrollment_fact.where(F.col("course_id").isNotNull())
-                .select("user_id", "course_id").distinct()
-                .join(courses, "course_id").join(lessons_per_course, "course_id"))
+                .select("user_id", "course_id").distinct())
     users = (user_dim.where(F.col("user_id").isNotNull())
-             .select(F.col("user_id").alias("dim_user_id"), F.col("name").alias("user_name")).distinct())
-    with_user = enrolled.join(users, F.col("user_id") == F.col("dim_user_id"), "left")
-    viewed = (view_fact.where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull()
-                              & F.col("lesson_id").isNotNull())
-              .select(F.col("user_id").alias("v_user_id"), F.col("course_id").alias("v_course_id"), "lesson_id")
-              .distinct())
-    joined = with_user.join(viewed, (F.col("user_id") == F.col("v_user_id"))
-                            & (F.col("course_id") == F.col("v_course_id")), "left")
-    grouped = (joined.groupBy(F.col("dim_user_id").alias("user_id"), "user_name", "course_id", "course_title",
-                              "lessons_in_course")
-               .agg(F.count_distinct("lesson_id").alias("lessons_viewed")))
-    return grouped.select("user_id", "user_name", "course_id", "course_title", "lessons_in_course",
-                          "lessons_viewed",
-                          rounded_fraction(F.col("lessons_viewed"), F.col("lessons_in_course"))
-                          .alias("completion_rate"))
+             .select("user_id", F.col("name").alias("user_name")).distinct())
+    triples = (view_fact.where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull()
+                               & F.col("lesson_id").isNotNull())
+               .select("user_id", "course_id", "lesson_id").distinct())
+    zero = F.lit(0).cast("long")
+
+    per_pair = triples.groupBy("user_id", "course_id").agg(F.count(F.lit(1)).alias("lessons_viewed"))
+    known = (enrolled.join(users, "user_id")
+             .join(per_pair, ["user_id", "course_id"], "left")
+             .select("user_id", "user_name", "course_id",
+                     F.coalesce("lessons_viewed", zero).alias("lessons_viewed")))
+
+    unknown_pairs = enrolled.join(users.select("user_id").distinct(), "user_id", "left_anti")
+    unknown_lessons = (triples.join(unknown_pairs.where(F.col("user_id").isNotNull()),
+                                    ["user_id", "course_id"], "left_semi")
+                       .select("course_id", "lesson_id").distinct()
+                       .groupBy("course_id").agg(F.count(F.lit(1)).alias("lessons_viewed")))
+    unknown = (unknown_pairs.select("course_id").distinct()
+               .join(unknown_lessons, "course_id", "left")
+               .select(F.lit(None).cast("int").alias("user_id"), F.lit(None).cast("string").alias("user_name"),
+                       "course_id", F.coalesce("lessons_viewed", zero).alias("lessons_viewed")))
+
+    rows = known.unionByName(unknown).join(courses, "course_id").join(lessons_per_course, "course_id")
+    return rows.select("user_id", "user_name", "course_id", "course_title", "lessons_in_course",
+                       "lessons_viewed",
+                       rounded_fraction(F.col("lessons_viewed"), F.col("lessons_in_course"))
+                       .alias("completion_rate"))
 
 
 def build_mart(name: str, core: Core) -> DataFrame:

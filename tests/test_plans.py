@@ -29,10 +29,10 @@ def test_inactive_users_uses_anti_join(spark, data_dir):
 
 
 def test_scans_are_pruned(spark, data_dir):
-    df = reports.daily_lesson_views_at(spark, f"{data_dir}/sf0.001")
-    plan = _plan(df)
-    assert "ReadSchema: struct<user_id:bigint,lesson_id:bigint,viewed_at:timestamp_ntz>" in plan
+    plan = _plan(reports.registration_cohorts_at(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<user_id:bigint,registration_date:string>" in plan
     assert "PushedFilters: [IsNotNull(lesson_id)]" in plan
+    assert "email" not in plan
 
 
 def test_view_fact_joins_catalog_by_broadcast(spark, data_dir):

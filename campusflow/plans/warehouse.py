@@ -13,6 +13,11 @@ versioned physical table (``<table>__v<n>``):
 
 Marts are stored bucketed on their distribution key, so later joins and
 aggregations on that key read them without an exchange.
+
+After a swap the previous version is dropped when this warehouse object wrote
+it; a query that started reading it before the swap may then fail. Pass
+``keep_previous=True`` to keep old versions (as ``<table>__v<n>`` tables) for
+long-running readers. Versions written by earlier runs are never dropped.
 """
 
 from __future__ import annotations
@@ -55,10 +60,11 @@ def align_by_name(df: DataFrame, target: StructType) -> DataFrame:
 class Warehouse:
     """The staging, core and mart layers of one warehouse."""
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = "campus"):
+    def __init__(self, spark: SparkSession, location: str, prefix: str = "campus", keep_previous: bool = False):
         self.spark = spark
         self.location = location.rstrip("/")
         self.prefix = prefix
+        self.keep_previous = keep_previous
         self._made_here: set[str] = set()
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
@@ -114,7 +120,7 @@ class Warehouse:
             df.write.format("parquet").mode("errorifexists").saveAsTable(target)
         self._made_here.add(f"{layer}.{physical}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} AS SELECT * FROM {target}")
-        if previous and f"{layer}.{previous}" in self._made_here:
+        if previous and not self.keep_previous and f"{layer}.{previous}" in self._made_here:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, previous)}")
             self._made_here.discard(f"{layer}.{previous}")
         return physical

@@ -178,3 +178,12 @@ def test_marts_change_only_on_refresh(spark, wh):
     assert wh.row_count("mart", "inactive_users_summary") == 0
     lesson = [r for r in wh.read("mart", "lesson_popularity_summary").collect() if r.lesson_id == 103][0]
     assert (lesson.total_views, lesson.unique_users) == (1, 1)
+
+
+def test_keep_previous_versions(spark):
+    wh = Warehouse.fresh(spark, "test")
+    kept = Warehouse(spark, wh.location, prefix=wh.prefix, keep_previous=True)
+    for value in ("a", "b"):
+        kept.replace("mart", "t", spark.createDataFrame([(value,)], "v string"))
+    assert [r.v for r in spark.table(kept.qualified("mart", "t__v1")).collect()] == ["a"]
+    assert [r.v for r in kept.read("mart", "t").collect()] == ["b"]

@@ -17,8 +17,9 @@ from campusflow.operators.marts import course_completion_rate
 from campusflow.operators.star import core_at
 from campusflow.sources.tables import read_table
 
-# Relative standard deviation asked of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketches: 2% keeps a
+# sketch at 4,096 registers per key while staying well inside a 5% RMS error.
+DISTINCT_RSD = 0.02
 
 
 def _approx_distinct(col: str, rsd: float) -> F.Column:

@@ -172,20 +172,29 @@ def fact_enrollments(enrollments: DataFrame) -> DataFrame:
     )
 
 
-def fact_lesson_views(lesson_views: DataFrame, lesson_dim: DataFrame) -> DataFrame:
+# Largest lesson catalog (rows of two ints, about 16 bytes each) that is
+# broadcast to every task without asking the planner.
+BROADCAST_MAX_LESSONS = 2_000_000
+
+
+def fact_lesson_views(lesson_views: DataFrame, lesson_dim: DataFrame,
+                      broadcast_max_rows: int = BROADCAST_MAX_LESSONS) -> DataFrame:
     """One row per pair of a view and a lesson-dimension row with the same
     lesson id. Views of NULL or unknown lessons are dropped; a lesson listed k
     times yields k rows per view.
 
-    The lesson dimension is a catalog whose size does not grow with activity;
-    Spark broadcasts it when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides,
-    with adaptive skew handling for hot lessons.
+    The lesson dimension is a catalog whose size does not grow with activity.
+    Its rows are counted (a small job), and when there are at most
+    ``broadcast_max_rows`` it is broadcast, so the join is map-side and a hot
+    lesson costs nothing extra. A larger catalog is left to the planner: a
+    sort-merge join with adaptive skew splitting.
     """
     t = _types(lesson_views)
     v = lesson_views.select(F.col("user_id").alias("v_user_id"), F.col("lesson_id").alias("v_lesson_id"),
                             F.col("viewed_at").alias("v_viewed_at"))
     d = lesson_dim.select("lesson_id", "course_id")
+    if broadcast_max_rows and d.count() <= broadcast_max_rows:
+        d = F.broadcast(d)
     return (v.join(d, F.col("v_lesson_id") == F.col("lesson_id"), "inner")
             .select(to_int32("v_user_id", t["user_id"], "lesson_views.user_id").alias("user_id"),
                     "lesson_id", "course_id",

@@ -38,3 +38,16 @@ def test_scans_are_pruned(spark, data_dir):
 def test_view_fact_joins_catalog_by_broadcast(spark, data_dir):
     df = star.fact_lesson_views_at(spark, f"{data_dir}/sf0.001")
     assert "BroadcastHashJoin" in _plan(df)
+
+
+def test_catalog_broadcast_is_size_checked(spark, data_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folder = f"{data_dir}/sf0.001"
+        views = spark.read.parquet(f"{folder}/lesson_views.parquet")
+        lessons = star.dim_lesson(spark.read.parquet(f"{folder}/lessons.parquet"))
+        assert "BroadcastHashJoin" in _plan(star.fact_lesson_views(views, lessons))
+        assert "BroadcastHashJoin" not in _plan(star.fact_lesson_views(views, lessons, broadcast_max_rows=10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

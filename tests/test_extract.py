@@ -67,3 +67,13 @@ def test_schema_discovery_reads_no_rows(spark):
     rows = extract.discover_columns(spark, {"t": df}).collect()
     assert [(r.position, r.column_name, r.data_type) for r in rows] == [(1, "a", "bigint"), (2, "b", "timestamp_ntz")]
     assert df.select(F.lit(1)).count() == 0
+
+
+def test_key_ranges_cover_values_outside_stale_bounds(spark):
+    # Made-up keys below and above the bounds the predicates were built for.
+    df = spark.createDataFrame([(k,) for k in (-50, 0, 5, 10, 11, 99, None)], "k bigint")
+    preds = extract.key_range_predicates("k", 0, 10, 3)
+    hits = [sorted((r.k for r in df.where(F.expr(p)).collect()), key=lambda v: (v is None, v or 0)) for p in preds]
+    flat = [k for part in hits for k in part]
+    assert sorted(flat, key=lambda v: (v is None, v or 0)) == [-50, 0, 5, 10, 11, 99, None]
+    assert len(flat) == 7

@@ -91,3 +91,18 @@ def test_doubled_core(spark):
     rates = sorted((r.user_id or 0, r.course_id, float(r.completion_rate))
                    for r in marts.course_completion_rate(fe, du, dc, dl, fv).collect())
     assert rates == [(0, 10, 0.33), (1, 10, 0.33), (2, 10, 0.0), (2, 20, 0.5), (3, 10, 0.0)]
+
+
+def test_reports_load_only_the_tables_they_need(spark):
+    from campusflow.operators import reports
+    from campusflow.sources.tables import Sources
+    frames = dict(golden_sources(spark).items())
+    loaded = []
+
+    def loader(name):
+        loaded.append(name)
+        return frames[name]
+
+    core = star.build_core(Sources(loader=loader))
+    reports.daily_lesson_views(core.fact_lesson_views).collect()
+    assert sorted(loaded) == ["lesson_views", "lessons"]

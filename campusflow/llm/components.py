@@ -1,0 +1,32 @@
+"""Connected components of a distributed list of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from campusflow.llm.tables import stored
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b), root being the component's smallest node.
+
+    Alternates two star rewrites until the links stop changing: every node hands
+    its larger neighbours, then its smaller ones, to the smallest node it knows.
+    Links stay as many as nodes, so a huge component costs no more than small
+    ones, and the number of passes grows with the logarithm of its diameter.
+    Each pass is written to shared storage.
+    """
+    pairs = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    state = None
+    while True:
+        both = pairs.union(pairs.select("b", "a"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        pairs = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = pairs.groupBy("a").agg(F.min("b").alias("least"))
+        small = pairs.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        pairs = stored(small.union(least.select("a", F.col("least").alias("b"))).distinct(), "links")
+        was, state = state, pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == was:
+            break
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(pairs.select("b", "b").distinct())

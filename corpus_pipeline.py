@@ -6,18 +6,25 @@ copies stays, passages that an earlier document has are cut out, personal data i
 masked, and what is left is packed into sequences. ``run`` writes each stage's
 result to shared storage before the next one reads it.
 
-``docs`` needs the columns doc_id and text; others are carried along untouched.
+``docs`` needs the columns doc_id and text. Others are carried along, and n_chars, if
+there is one, follows the text.
 Each operator's module says what it makes of nulls, repeated rows and empty tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.llm import packing, pii, quality, simhash, suffix_dedup
 from campusflow.llm.tables import stored
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """Texts that changed have a new length."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_good(docs)
 
@@ -27,11 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return suffix_dedup.drop_repeats(docs)
+    return measured(suffix_dedup.drop_repeats(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pii.mask(docs)
+    return measured(pii.mask(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,13 +189,14 @@ def ask_stretches(part: int, docs: pd.DataFrame, answers: pd.DataFrame, buckets:
     bucket = (hashed % np.uint64(buckets)).astype(np.int64)
     asking = asking[np.lexsort((stretch[asking], bucket[asking]))]
     edges = np.searchsorted(bucket[asking], np.arange(buckets + 1))
-    rows = []
+    pack, rows = zstandard.ZstdCompressor(level=1).compress, []
     for b, (a, z) in enumerate(zip(edges, edges[1:])):
         if z > a:
             mine = asking[a:z]
             new = np.flatnonzero(np.append(True, np.diff(stretch[mine]) != 0))
             one = mine[new]
-            rows.append((b, part, b"".join(raw[s:e] for s, e in zip(start[one].tolist(), (start[one] + count[one] + LENGTH - 1).tolist())),
+            text = b"".join(raw[s:e] for s, e in zip(start[one].tolist(), (start[one] + count[one] + LENGTH - 1).tolist()))
+            rows.append((b, part, pack(text),
                          count[one].astype(np.uint8).tobytes(), lead[one].astype(np.int8).tobytes(), ids[one].tobytes(),
                          np.diff(np.append(new, len(mine))).astype("<u4").tobytes(), start[mine].astype("<u4").tobytes(), b""))
     if len(settled):
@@ -271,7 +273,8 @@ def answer_stretches(rows: pd.DataFrame) -> pd.DataFrame:
     ids, uses, places = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("ids", np.int64), ("uses", "<u4"), ("places", "<u4")))
     answers = [(p, c) for p, c in zip(rows["part"], rows["covered"]) if c]
     if len(ids):
-        text, ends = b"".join(rows["text"]), np.cumsum(counts + LENGTH - 1)
+        unpack = zstandard.ZstdDecompressor().decompress
+        text, ends = b"".join(unpack(t) for t in rows["text"] if t), np.cumsum(counts + LENGTH - 1)
         numbers: dict[bytes, int] = {}
         stretch = np.fromiter((numbers.setdefault(text[a:z], len(numbers)) for a, z in zip([0, *ends[:-1].tolist()], ends.tolist())), np.int64, len(ids))
         smallest = np.full(len(numbers), NULL_ID)

@@ -72,9 +72,17 @@ def completion_rate_quantiles(completion: DataFrame, accuracy: int = 10000) -> D
 
 
 def lesson_views_sample(lesson_views: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (seeded)."""
+    """Keep each row independently with probability ``fraction`` (seeded).
+
+    Rows of files are drawn by a hash of the seed, their file and their place in
+    it, so the sample does not depend on how files are split among tasks. Other
+    sources use Spark's own sampling, which does.
+    """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
+    if lesson_views.inputFiles():
+        draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        return lesson_views.where(F.pmod(draw, F.lit(1 << 32)) < int(fraction * (1 << 32)))
     return lesson_views.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 

@@ -158,16 +158,16 @@ def build_mart(name: str, core: Core) -> DataFrame:
     raise ValueError(f"unknown mart {name!r}")
 
 
-# Reference SQL (DuckDB) of the three marts in their literal join-then-group
-# form; each SELECT runs over the core tables of core_tables_sql(loads).
+# Reference SQL (DuckDB) of the three marts. Each statement follows the CTEs of
+# core_tables_sql(loads) and counts before it joins.
 LESSON_POPULARITY_SELECT = """
-SELECT dl.lesson_id, dl.title AS lesson_title, dc.course_id, dc.title AS course_title,
-       COUNT(*) AS total_views, COUNT(DISTINCT f.user_id) AS unique_users,
-       MIN(f.viewed_at) AS first_view, MAX(f.viewed_at) AS last_view
-FROM dim_lesson dl
-LEFT JOIN dim_course dc ON dc.course_id = dl.course_id
-LEFT JOIN fact_lesson_views f ON f.lesson_id = dl.lesson_id
-GROUP BY dl.lesson_id, dl.title, dc.course_id, dc.title
+SELECT * FROM (
+WITH seen AS (SELECT lesson_id, COUNT(*) AS views, COUNT(DISTINCT user_id) AS people, MIN(viewed_at) AS earliest, MAX(viewed_at) AS latest
+           FROM fact_lesson_views GROUP BY lesson_id),
+listed AS (SELECT l.lesson_id, l.title AS lesson_title, c.course_id, c.title AS course_title, COUNT(*) AS copies
+           FROM dim_lesson l LEFT JOIN dim_course c ON l.course_id = c.course_id GROUP BY ALL)
+SELECT listed.* EXCLUDE (copies), copies * COALESCE(views, 1) AS total_views, COALESCE(people, 0) AS unique_users, earliest AS first_view, latest AS last_view
+FROM listed LEFT JOIN seen ON seen.lesson_id = listed.lesson_id)
 """
 
 INACTIVE_USERS_SELECT = """
@@ -180,17 +180,16 @@ GROUP BY du.user_id, du.name, du.email, du.age, du.registration_date
 """
 
 COURSE_COMPLETION_SELECT = """
-SELECT du.user_id, du.name AS user_name, fe.course_id, dc.title AS course_title,
-       lc.lessons_in_course, COUNT(DISTINCT f.lesson_id) AS lessons_viewed,
-       CAST(((200 * COUNT(DISTINCT f.lesson_id) + lc.lessons_in_course) // (2 * lc.lessons_in_course))
-            / 100.0 AS DECIMAL(23, 2)) AS completion_rate
-FROM fact_enrollments fe
-LEFT JOIN dim_user du ON du.user_id = fe.user_id
-JOIN dim_course dc ON dc.course_id = fe.course_id
-JOIN (SELECT course_id, COUNT(*) AS lessons_in_course FROM dim_lesson GROUP BY course_id) lc
-  ON lc.course_id = fe.course_id
-LEFT JOIN fact_lesson_views f ON f.user_id = fe.user_id AND f.course_id = fe.course_id
-GROUP BY du.user_id, du.name, fe.course_id, dc.title, lc.lessons_in_course
+SELECT * FROM (
+WITH member AS (SELECT DISTINCT e.user_id AS account, e.course_id, u.user_id, u.name
+             FROM fact_enrollments e LEFT JOIN dim_user u ON u.user_id = e.user_id),
+size AS (SELECT course_id, COUNT(*) AS lessons FROM dim_lesson GROUP BY course_id),
+done AS (SELECT m.user_id, m.name, m.course_id, COUNT(DISTINCT v.lesson_id) AS viewed
+         FROM member m LEFT JOIN fact_lesson_views v ON v.user_id = m.account AND v.course_id = m.course_id GROUP BY ALL)
+SELECT done.user_id, done.name AS user_name, done.course_id, title.title AS course_title, lessons AS lessons_in_course,
+       viewed AS lessons_viewed, CAST((100 * viewed + lessons // 2) // lessons / 100.0 AS DECIMAL(23, 2)) AS completion_rate
+FROM done JOIN size ON size.course_id = done.course_id
+JOIN (SELECT DISTINCT course_id, title FROM dim_course) title ON title.course_id = done.course_id)
 """
 
 MART_SELECTS = {
@@ -228,7 +227,7 @@ INACTIVE_USERS_SUMMARY_SQL = mart_sql("inactive_users_summary")
 COURSE_COMPLETION_RATE_SQL = mart_sql("course_completion_rate")
 
 LESSON_POPULARITY_ZERO_UNVIEWED_SQL = CORE_TABLES_SQL + LESSON_POPULARITY_SELECT.replace(
-    "COUNT(*) AS total_views", "COUNT(f.lesson_id) AS total_views")
+    "COALESCE(views, 1)", "COALESCE(views, 0)")
 
 
 # Entry points over a source snapshot folder, computed without writing: the

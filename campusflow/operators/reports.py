@@ -257,6 +257,11 @@ FROM fact_lesson_views WHERE user_id IS NOT NULL GROUP BY user_id
 DEFAULT_AS_OF = dt.datetime(2025, 10, 1)
 
 
+def _wall_clock(time: dt.datetime) -> F.Column:
+    """A time without a zone; text keeps the Python process's own zone out of it."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def inactive_users_since(user_dim: DataFrame, enrollment_fact: DataFrame, view_fact: DataFrame,
                          as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Enrolled users with no view in [as_of - days, as_of), with their latest
@@ -266,10 +271,10 @@ def inactive_users_since(user_dim: DataFrame, enrollment_fact: DataFrame, view_f
     start = as_of - dt.timedelta(days=days)
     users = user_dim.where(_nn("user_id")).select("user_id").distinct()
     enr = enrollment_fact.where(_nn("user_id")).groupBy("user_id").agg(F.count(_one()).alias("enrollments"))
-    last = (view_fact.where(_nn("user_id") & (F.col("viewed_at") < F.lit(as_of).cast("timestamp_ntz")))
+    last = (view_fact.where(_nn("user_id") & (F.col("viewed_at") < _wall_clock(as_of)))
             .groupBy("user_id").agg(F.max("viewed_at").alias("last_view")))
     return (users.join(enr, "user_id").join(last, "user_id", "left")
-            .where(F.col("last_view").isNull() | (F.col("last_view") < F.lit(start).cast("timestamp_ntz")))
+            .where(F.col("last_view").isNull() | (F.col("last_view") < _wall_clock(start)))
             .select("user_id", "last_view", "enrollments"))
 
 
@@ -355,12 +360,12 @@ def top_viewers(view_fact: DataFrame, k: int = 100) -> DataFrame:
     share of all view rows.
 
     Per-user counts are aggregated first; the top k is a distributed
-    take-ordered (each task keeps k rows), and the grand total is a scalar
-    subquery.
+    take-ordered (each task keeps k rows), and the grand total adds up the same
+    counts, those of unknown users included.
     """
-    per_user = view_fact.where(_nn("user_id")).groupBy("user_id").agg(F.count(_one()).alias("views"))
-    top = per_user.orderBy(F.col("views").desc(), F.col("user_id").asc()).limit(k)
-    total_rows = view_fact.agg(F.count(_one())).scalar()
+    per_user = view_fact.groupBy("user_id").agg(F.count(_one()).alias("views"))
+    top = per_user.where(_nn("user_id")).orderBy(F.col("views").desc(), F.col("user_id").asc()).limit(k)
+    total_rows = per_user.agg(F.sum("views")).scalar()
     ranked = top.withColumn("rank", F.row_number().over(
         Window.partitionBy(F.lit(1)).orderBy(F.col("views").desc(), F.col("user_id").asc())))
     return ranked.select("rank", "user_id", "views", (F.col("views") / total_rows).cast("double").alias("share"))

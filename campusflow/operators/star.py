@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.casts import to_date_strict, to_int32, to_wall_clock
+from campusflow.functions.casts import INT32_MIN, to_date_strict, to_int32, to_wall_clock
 from campusflow.sources.tables import Sources
 
 
@@ -190,13 +190,17 @@ def fact_lesson_views(lesson_views: DataFrame, lesson_dim: DataFrame,
     sort-merge join with adaptive skew splitting.
     """
     t = _types(lesson_views)
-    v = lesson_views.select(F.col("user_id").alias("v_user_id"), F.col("lesson_id").alias("v_lesson_id"),
-                            F.col("viewed_at").alias("v_viewed_at"))
+    v = lesson_views.where(F.col("lesson_id").isNotNull()).select(
+        to_int32("user_id", t["user_id"], "lesson_views.user_id").alias("v_user_id"),
+        to_int32("lesson_id", t["lesson_id"], "lesson_views.lesson_id").alias("v_lesson_id"),
+        F.col("viewed_at").alias("v_viewed_at"))
+    # Reading both ids here makes a bad one fail the load even where no lesson matches.
+    v = v.where(F.col("v_user_id").isNull() | (F.col("v_user_id") >= INT32_MIN)).where(F.col("v_lesson_id") >= INT32_MIN)
     d = lesson_dim.select("lesson_id", "course_id")
     if broadcast_max_rows and d.count() <= broadcast_max_rows:
         d = F.broadcast(d)
     return (v.join(d, F.col("v_lesson_id") == F.col("lesson_id"), "inner")
-            .select(to_int32("v_user_id", t["user_id"], "lesson_views.user_id").alias("user_id"),
+            .select(F.col("v_user_id").alias("user_id"),
                     "lesson_id", "course_id",
                     to_wall_clock(F.col("v_viewed_at")).alias("viewed_at")))
 

@@ -2,7 +2,7 @@
 
 Each layer (staging, core, mart) is a Spark catalog database located under the
 warehouse folder. A published table is a view named for the table over a
-versioned physical table (``<table>__v<n>``):
+versioned physical table (``<table>__v<n>_<random>``):
 
 - ``replace`` writes a new version completely, then repoints the view in one
   catalog operation. A failed write leaves the view on the previous version,
@@ -16,8 +16,9 @@ aggregations on that key read them without an exchange.
 
 After a swap the previous version is dropped when this warehouse object wrote
 it; a query that started reading it before the swap may then fail. Pass
-``keep_previous=True`` to keep old versions (as ``<table>__v<n>`` tables) for
-long-running readers. Versions written by earlier runs are never dropped.
+``keep_previous=True`` to keep old versions for long-running readers. Versions
+written by earlier runs are never dropped here; ``superseded`` lists them for
+whoever keeps the catalog tidy.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from pyspark.sql.types import StructType
 from campusflow.session import new_work_dir
 
 LAYERS = ("staging", "core", "mart")
+#: Files of a table that is stored by a key, unless the caller says otherwise.
+DEFAULT_BUCKETS = 32
 
 
 class SchemaMismatch(ValueError):
@@ -93,27 +96,36 @@ class Warehouse:
         return self.read(layer, table).count()
 
     def _versions(self, layer: str, table: str) -> list[int]:
-        pattern = re.compile(rf"^{re.escape(table)}__v(\d+)$")
+        pattern = re.compile(rf"^{re.escape(table)}__v(\d+)_[0-9a-f]+$")
         rows = self.spark.sql(f"SHOW TABLES IN `{self.database(layer)}` LIKE '{table}__v*'").collect()
         return sorted(int(m.group(1)) for m in (pattern.match(r.tableName) for r in rows) if m)
 
     def current_version(self, layer: str, table: str) -> str:
         """The physical table the published view reads."""
         text = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(layer, table)}").first()[0]
-        found = re.findall(rf"{re.escape(table)}__v(\d+)", text)
+        found = re.findall(rf"{re.escape(table)}__v\d+_[0-9a-f]+", text)
         if not found:
             raise RuntimeError(f"{layer}.{table} is not a published warehouse table")
-        return f"{table}__v{found[-1]}"
+        return found[-1]
+
+    def superseded(self, layer: str, table: str) -> list[str]:
+        """Physical tables of versions that the published view no longer reads, oldest first."""
+        current = self.current_version(layer, table)
+        rows = self.spark.sql(f"SHOW TABLES IN `{self.database(layer)}` LIKE '{table}__v*'").collect()
+        pattern = re.compile(rf"^{re.escape(table)}__v(\d+)_[0-9a-f]+$")
+        old = [(int(m[1]), m[0]) for m in (pattern.match(r.tableName) for r in rows) if m and m[0] != current]
+        return [name for _, name in sorted(old)]
 
     def replace(self, layer: str, table: str, df: DataFrame, distribute_by: str | None = None,
                 buckets: int | None = None) -> str:
         """Publish ``df`` as the new content of ``table``, all or nothing."""
         versions = self._versions(layer, table)
         previous = self.current_version(layer, table) if self.exists(layer, table) else None
-        physical = f"{table}__v{(versions[-1] if versions else 0) + 1}"
+        # The random end keeps clear of folders that a killed write left without a catalog entry.
+        physical = f"{table}__v{(versions[-1] if versions else 0) + 1}_{uuid.uuid4().hex[:8]}"
         target = self.qualified(layer, physical)
         if distribute_by:
-            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            n = buckets or DEFAULT_BUCKETS
             (df.repartition(n, distribute_by).write.format("parquet").mode("errorifexists")
              .bucketBy(n, distribute_by).saveAsTable(target))
         else:

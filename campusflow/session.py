@@ -7,7 +7,6 @@ which must be visible to every executor (HDFS, S3, a shared mount).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streams keep unbounded state, so it lives on disk rather than in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -56,9 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
+    """A fresh, unique folder name under the checkpoint root; Spark makes the folder when it writes."""
     root = checkpoint_root(spark)
-    path = f"{root}/campusflow/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/campusflow/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -3,10 +3,10 @@ global row positions.
 
 - ``discover_columns``: a table's columns and types without reading rows
   (Parquet footers, or a zero-row query for JDBC).
-- ``key_range_predicates`` / ``read_in_key_ranges``: split a read into
-  disjoint ranges of one column plus its NULL rows, so parallel tasks each
-  read one range and every row is read exactly once.
-- ``ordered_page``: one page of a table sorted by a column, NULLs last.
+- ``read_in_key_ranges``: one scan dealt into disjoint key ranges;
+  ``key_range_predicates``: the same split as predicates, for databases. Either
+  way every row is read exactly once.
+- ``ordered_page``: one page of a table in a total order, NULLs last.
 - ``with_positions``: 0-based global positions in a sort order, computed
   without collecting rows: one distributed sort, a per-partition count (one
   number per partition reaches the driver), and a broadcast of the offsets.
@@ -14,8 +14,6 @@ global row positions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,19 +53,14 @@ def key_range_predicates(column: str, lower: int, upper: int, ranges: int) -> li
 
 
 def read_in_key_ranges(source: DataFrame, column: str, ranges: int = 64) -> DataFrame:
-    """Read ``source`` as disjoint ranges of an integer column plus its NULL rows.
+    """Read ``source`` once and deal its rows into disjoint ranges of a column.
 
-    The bounds come from one MIN/MAX aggregate (answered from Parquet footer
-    statistics). Each range is a separate filtered scan whose predicate is
-    pushed into the reader, so a table clustered on the key reads each row
-    group once. For JDBC sources use ``campusflow.sources.jdbc.read_in_ranges``,
-    which sends each range to the database as its own query.
+    Each partition of the result holds one key range, the first one also the
+    NULLs. Files are scanned once whatever the number of ranges; databases, where
+    a range is a cheap indexed query, are read range by range with
+    ``campusflow.sources.jdbc.read_in_ranges``.
     """
-    bounds = source.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds.lo is None:
-        return source
-    parts = [source.where(F.expr(p)) for p in key_range_predicates(column, int(bounds.lo), int(bounds.hi), ranges)]
-    return reduce(DataFrame.unionAll, parts)
+    return source.repartitionByRange(ranges, F.col(f"`{column}`").asc_nulls_first())
 
 
 def source_read_key_ranges(spark: SparkSession, folder: str, ranges: int = 64) -> DataFrame:
@@ -79,27 +72,19 @@ def ascending_nulls_last(df: DataFrame, column: str | None = None) -> Column:
     return F.col(f"`{column or df.columns[0]}`").asc_nulls_last()
 
 
-# Pages ending within this many rows are served by a take-ordered plan, in which
-# every task keeps offset + limit rows; deeper pages number rows globally.
-TAKE_ORDERED_MAX = 100_000
-
-
 def ordered_page(df: DataFrame, limit: int = 1000, offset: int = 0, column: str | None = None) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of ``df`` sorted by ``column`` (default:
-    the first column) ascending, NULLs last. Shallow pages are a distributed
-    take-ordered; deep pages use global positions, so no task holds
-    ``offset`` rows in memory."""
+    the first column) ascending, NULLs last.
+
+    Ties are broken by all other columns, so successive pages meet every row
+    exactly once. To walk a whole large table, number its rows once with
+    ``with_positions`` instead of sorting it again for each page.
+    """
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must be non-negative")
-    order = ascending_nulls_last(df, column)
-    if limit == 0:
-        return df.limit(0)
-    if offset + limit <= TAKE_ORDERED_MAX:
-        return df.orderBy(order).offset(offset).limit(limit)
-    # Deep pages: number rows globally (distributed) and keep the window.
-    positioned = with_positions(df, [order], "_position")
-    return (positioned.where((F.col("_position") >= offset) & (F.col("_position") < offset + limit))
-            .orderBy("_position").drop("_position"))
+    first = column or df.columns[0]
+    order = [ascending_nulls_last(df, c) for c in [first, *(c for c in df.columns if c != first)]]
+    return df.orderBy(*order).offset(offset).limit(limit)
 
 
 def ordered_page_at(spark: SparkSession, folder: str, limit: int = 1000, offset: int = 0) -> DataFrame:

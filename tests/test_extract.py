@@ -45,12 +45,17 @@ def test_ordered_page(spark):
     assert extract.ordered_page(df, 10, 10**6).count() == 0
 
 
-def test_deep_page_uses_positions(spark, monkeypatch):
-    df = _views(spark)
-    order = sorted((r.user_id for r in df.collect()), key=lambda u: (u is None, u or 0))
-    monkeypatch.setattr(extract, "TAKE_ORDERED_MAX", 100)
-    page = extract.ordered_page(df, 250, 2900).collect()
-    assert [r.user_id for r in page] == order[2900:3150]
+def test_pages_walk_a_table_with_ties_exactly_once(spark):
+    rows = [(n % 3 if n % 7 else None, n // 2, f"r{n % 5}") for n in range(500)]
+    df = spark.createDataFrame(rows, "user_id bigint, b bigint, c string").repartition(5)
+    pages = [r for at in range(0, 600, 64) for r in extract.ordered_page(df, 64, at).collect()]
+    assert sorted(map(str, map(tuple, pages))) == sorted(map(str, rows))
+    assert [r.user_id for r in pages[-72:]] == [None] * 72
+
+
+def test_key_ranges_scan_their_file_once(spark, data_dir):
+    df = extract.source_read_key_ranges(spark, f"{data_dir}/sf0.001", 16)
+    assert df._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
 def test_positions_are_a_permutation(spark):

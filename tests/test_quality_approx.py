@@ -107,3 +107,14 @@ def test_sample_bounds_and_repeatability(spark, data_dir):
     assert abs(got - n * f) <= 5 * math.sqrt(n * f * (1 - f))
     b = approx.lesson_views_sample_at(spark, folder, f, seed=5)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    folder, key = f"{data_dir}/sf0.01", "spark.sql.files.maxPartitionBytes"
+    whole = approx.lesson_views_sample_at(spark, folder).collect()
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100k")
+    try:
+        assert sorted(map(str, approx.lesson_views_sample_at(spark, folder).collect())) == sorted(map(str, whole))
+    finally:
+        spark.conf.set(key, before)

@@ -185,5 +185,36 @@ def test_keep_previous_versions(spark):
     kept = Warehouse(spark, wh.location, prefix=wh.prefix, keep_previous=True)
     for value in ("a", "b"):
         kept.replace("mart", "t", spark.createDataFrame([(value,)], "v string"))
-    assert [r.v for r in spark.table(kept.qualified("mart", "t__v1")).collect()] == ["a"]
+    (old,) = kept.superseded("mart", "t")
+    assert [r.v for r in spark.table(kept.qualified("mart", old)).collect()] == ["a"]
     assert [r.v for r in kept.read("mart", "t").collect()] == ["b"]
+
+
+def test_leftovers_of_a_killed_write_do_not_block_the_next(spark, wh):
+    one = spark.createDataFrame([("a",)], "v string")
+    one.write.parquet(f"{wh.location}/mart/t__v1")  # as if its job had died before the catalog knew of it
+    wh.replace("mart", "t", one)
+    # Another application on the same folder, with a catalog that knows nothing of the first.
+    other = Warehouse(spark, wh.location, prefix=f"{wh.prefix}_other")
+    other.replace("mart", "t", one.select(F.lit("b").alias("v")))
+    assert [r.v for r in wh.read("mart", "t").collect()] == ["a"]
+    assert [r.v for r in other.read("mart", "t").collect()] == ["b"]
+
+
+def test_small_marts_stay_in_few_files(spark, wh):
+    core_plans.load_core(wh, golden_sources(spark))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1000)
+    try:
+        mart_plans.build_marts(wh, ("course_completion_rate",))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(wh.read("mart", "course_completion_rate").inputFiles()) <= 32
+
+
+@pytest.mark.parametrize("user, lesson", [(3_000_000_000, 777), (1, 3_000_000_000)])
+def test_view_ids_out_of_range_fail_even_without_a_lesson(spark, user, lesson):
+    views = spark.createDataFrame([(user, lesson, None)], "user_id bigint, lesson_id bigint, viewed_at timestamp_ntz")
+    lessons = spark.createDataFrame([(101, 10)], "lesson_id int, course_id int")
+    with pytest.raises(Exception, match="lesson_views"):
+        star.fact_lesson_views(views, lessons).collect()

@@ -44,9 +44,9 @@ REACH = LENGTH - ANCHOR + 1
 #: Strings that are compared together differ by fewer than so many places around their anchor.
 STEP = 8
 CORE = LENGTH - STEP + 1
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Anchors found in more parts than this are spread by their core.
-COMMON_PARTS = 32
+COMMON_PARTS = 64
 CHUNK = 1 << 16
 SORT_SYMBOLS = 300_000
 NULL_ID = (1 << 63) - 1

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words in each of a worker's two generations of remembered ids.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 SEPARATOR = "<|endoftext|>"
 WORD_MARK = "</w>"
 #: A comma or full stop that ends a word is a token of its own.
@@ -30,8 +31,7 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
+        self.path = path
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -39,6 +39,13 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        """The same tokenizer, for which the names of special tokens are ordinary text."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def ids(self, text: str, names_are_text: bool = False) -> np.ndarray:
         tokenizer = self.plain if names_are_text else self.tokenizer
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")

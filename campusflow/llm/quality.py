@@ -124,13 +124,16 @@ def posteriors(patterns: dict[int, int], rules: int, rounds: int = 200) -> dict[
 def judge(docs: DataFrame, text: str = "text", threshold: float = 0.5, keep_text: bool = True) -> DataFrame:
     """Add a struct column ``quality`` (free name) with counts, posterior and verdict.
 
-    The struct is the last column. Counts are taken once and stored with the
-    rows on shared storage; ``keep_text=False`` leaves the text out of them.
+    The struct is the last column. With ``keep_text=False`` the text is left out,
+    and the counts are stored on shared storage after one pass; otherwise texts are
+    read twice, which is cheaper than a second copy of them.
     """
     name = free_name(docs, "quality")
     rest = [c for c in docs.columns if keep_text or c != text]
     count = F.pandas_udf(count_texts, ", ".join(f"{c} long" for c in COUNTS))
-    counted = stored(docs.select(*rest, count(F.col(text)).alias(name)), "quality-counts")
+    counted = docs.select(*rest, count(F.col(text)).alias(name))
+    if not keep_text:
+        counted = stored(counted, "quality-counts")
     pattern = vote_pattern(F.col(name))
     seen = {r[0]: r[1] for r in counted.groupBy(pattern.alias("pattern")).count().collect()}
     good = posteriors(seen, len(votes(F.col(name))))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -24,8 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: The same words for texts of Latin-1 characters, with their letters, digits and white
+#: space written out: Python's own matcher takes half the time, but has no such classes.
+LETTER, DIGIT, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r" \t\n\v\f\r\x85\xa0"
+LATIN_SPLIT = (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^{SPACE}{LETTER}{DIGIT}]+"
+               f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Distinct words in each of a worker's two generations of remembered ids.
+REMEMBERED = 250_000
 #: Characters of text encoded, and tokens decoded, by one query.
 TEXT_PART = 4_000_000
 TOKEN_PART = 1_000_000
@@ -36,19 +42,20 @@ WITH RECURSIVE state AS (
     UNION ALL
     SELECT * FROM (
         WITH pairs AS (
-            SELECT s.word, s.pos, s.token, s.prior, m.merged
+            SELECT s.word, s.pos, s.token, s.prior, (m.merged::BIGINT << 32) + s.pos AS pair
             FROM (SELECT word, pos, token, lead(token) OVER w AS following, lag(pos) OVER w AS prior
                   FROM state WHERE open WINDOW w AS (PARTITION BY word ORDER BY pos)) s
-            LEFT JOIN merges m ON m.first = s.token AND m.second = s.following),
-        best AS (SELECT word, min({'merged': merged, 'pos': pos}) FILTER (merged IS NOT NULL) AS pair FROM pairs GROUP BY word)
-        SELECT p.word, p.pos, CASE WHEN p.pos = b.pair.pos THEN b.pair.merged ELSE p.token END, b.pair IS NOT NULL
+            LEFT JOIN merges m ON m.tokens = (s.token::BIGINT << 32) + s.following),
+        best AS (SELECT word, (min(pair) >> 32)::INTEGER AS merged, (min(pair) & 4294967295)::INTEGER AS pos FROM pairs GROUP BY word)
+        SELECT p.word, p.pos, CASE WHEN p.pos = b.pos THEN b.merged ELSE p.token END, b.pos IS NOT NULL
         FROM pairs p JOIN best b USING (word)
-        WHERE p.prior IS DISTINCT FROM b.pair.pos OR b.pair IS NULL))
+        WHERE b.pos IS NULL OR p.prior IS DISTINCT FROM b.pos))
 SELECT word, list(token ORDER BY pos) AS ids FROM state WHERE NOT open GROUP BY word ORDER BY word
 """
 DECODE = """
-SELECT doc, string_agg(v.piece, '' ORDER BY pos) AS bytes
-FROM tokens t JOIN vocabulary v ON v.id = t.id GROUP BY doc
+SELECT doc, string_agg(piece, '') AS bytes
+FROM (SELECT t.doc, v.piece FROM tokens t JOIN vocabulary v ON v.id = t.id ORDER BY t.doc, t.pos)
+GROUP BY doc
 """
 
 
@@ -65,11 +72,13 @@ class ByteBpe:
         merges = [(ranks[t[:cut]], ranks[t[cut:]], rank) for t, rank in ranks.items() for cut in range(1, len(t))
                   if t[:cut] in ranks and t[cut:] in ranks]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.split = regex.compile(SPLIT).findall
+        self.split_any = regex.compile(SPLIT).findall
+        self.split_latin = re.compile(LATIN_SPLIT).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
-        first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
-        self.create("merges", pa.table({"first": first, "second": second, "merged": merged}))
+        first, second, merged = np.array(merges, np.int64).T
+        self.create("merges", pa.table({"tokens": (first << 32) + second, "merged": merged.astype(np.int32)}))
         # Bytes are kept as the 256 first characters, which aggregate as text.
         self.create("vocabulary", pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]}))
 
@@ -78,6 +87,13 @@ class ByteBpe:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
+    def split(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.split_any(text)
+        return self.split_latin(text)
+
     def learn(self, words: list[str]) -> None:
         """Encode new words by the recursive query."""
         raw = [w.encode("utf-8", "replace") for w in words]
@@ -95,11 +111,13 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known, self.older = {}, self.known
         split = [self.split(t or "") for t in texts]
         found = [list(map(self.known.get, words)) for words in split]
         if new := {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}:
-            self.learn(list(new))
+            self.known.update((w, self.older[w]) for w in new & self.older.keys())
+            if new := new - self.known.keys():
+                self.learn(list(new))
             found = [list(map(self.known.get, words)) if None in ids else ids for words, ids in zip(split, found)]
         return list(map(b"".join, found))
 

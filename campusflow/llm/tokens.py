@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words in each of a worker's two generations of remembered ids.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 SEPARATOR = "<|endoftext|>"
 WORD_MARK = "</w>"
 #: A comma or full stop that ends a word is a token of its own.
@@ -80,7 +80,7 @@ class WordEncoder:
         words = WORD_END.sub(rb" \1", (text or "").encode("utf-8", "replace").lower()).split()
         found = list(map(self.known.get, words))
         if None in found:
-            self.learn([w for w, ids in dict(zip(words, found)).items() if ids is None])
+            self.learn(list({w for w, ids in zip(words, found) if ids is None}))
             found = [ids if ids is not None else self.known[w] for w, ids in zip(words, found)]
         return np.frombuffer(b"".join(found), "<u4")
 

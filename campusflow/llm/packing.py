@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.tables import stored
-from campusflow.llm.tokens import default_tokenizer, encoder
+from campusflow.llm.tokens import REMEMBERED, default_tokenizer, encoder
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -90,10 +90,10 @@ def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[l
     return full + settled
 
 
-def pieces(docs: DataFrame, id: str, text: str, tokenizer: str, end_token: int, size: int) -> DataFrame:
+def pieces(docs: DataFrame, id: str, text: str, tokenizer: str, end_token: int, size: int, remembered: int) -> DataFrame:
     """(id, piece, start, length, ids_crc32) of every document's pieces."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, remembered).encode
         for batch in batches:
             rows = []
             for at, value in enumerate(batch["text"]):
@@ -110,9 +110,12 @@ def pieces(docs: DataFrame, id: str, text: str, tokenizer: str, end_token: int,
 
 
 def pack(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizer: str | None = None,
-         end_token: int = END_TOKEN, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces with the sequence and the offset in it that each one takes."""
-    cut = stored(pieces(docs, id, text, tokenizer or default_tokenizer(), end_token, size), "pieces")
+         end_token: int = END_TOKEN, size: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
+    """Pieces with the sequence and the offset in it that each one takes.
+
+    ``remembered`` bounds the words whose ids a worker keeps; it changes cost, not results.
+    """
+    cut = stored(pieces(docs, id, text, tokenizer or default_tokenizer(), end_token, size, remembered), "pieces")
     groups = cut.count() // GROUP_PIECES + 1
 
     def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:

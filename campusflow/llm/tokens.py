@@ -9,7 +9,8 @@ from functools import cached_property
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words in each of a worker's two generations of remembered ids.
+#: Distinct words in each of a worker's two generations of remembered ids: about 80 MB in all.
+#: Fewer take less memory and more CPU time.
 REMEMBERED = 300_000
 SEPARATOR = "<|endoftext|>"
 WORD_MARK = "</w>"
@@ -29,9 +30,10 @@ class WordEncoder:
     work is then looking them up.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_file(path)
         self.path = path
+        self.remembered = remembered
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -52,7 +54,7 @@ class WordEncoder:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words, many in one call."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         letters, mixed = [], []
         for word in words:
@@ -88,8 +90,9 @@ class WordEncoder:
 ENCODERS: dict[str, WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> WordEncoder:
     """The worker process's encoder for a tokenizer file, kept between tasks."""
     if path not in ENCODERS:
         ENCODERS[path] = WordEncoder(path)
+    ENCODERS[path].remembered = remembered
     return ENCODERS[path]

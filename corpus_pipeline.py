@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from campusflow.llm import packing, pii, quality, simhash, suffix_dedup
 from campusflow.llm.tables import stored
 
+#: Workers that have run all stages hold memory of each, so packing remembers few words here.
+REMEMBERED_WORDS = 50_000
+
 
 def measured(docs: DataFrame) -> DataFrame:
     """Texts that changed have a new length."""
@@ -42,7 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack(docs).withColumnRenamed("id", "doc_id")
+    return packing.pack(docs, remembered=REMEMBERED_WORDS).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

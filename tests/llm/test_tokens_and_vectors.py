@@ -130,3 +130,10 @@ def test_pipeline(spark):
     assert {1, 2, 3, 7} <= ids and not ids & {4, 5, 6, 8}
     for _, stage in pipeline.STAGES:
         assert stage(spark, empty(spark), "").count() == 0
+
+
+def test_both_split_patterns_agree_on_latin_characters():
+    coder = byte_bpe.coder(byte_bpe.default_ranks())
+    for c in map(chr, range(256)):
+        for text in (c, f"a{c}b", f" {c} ", c + c, f"'{c}", f"1{c}2", f"\n{c}\n x"):
+            assert coder.split_latin(text) == coder.split_any(text)

@@ -14,7 +14,6 @@ table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -29,6 +28,8 @@ from campusflow.llm.tokens import REMEMBERED, default_tokenizer, encoder
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 GROUP_PIECES = 8192
+#: Documents whose ids a worker holds at once.
+BATCH_DOCS = 512
 
 
 def best_fit(lengths: list[int], size: int) -> list[list[int]]:
@@ -91,31 +92,34 @@ def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[l
 
 
 def pieces(docs: DataFrame, id: str, text: str, tokenizer: str, end_token: int, size: int, remembered: int) -> DataFrame:
-    """(id, piece, start, length, ids_crc32) of every document's pieces."""
+    """(id, piece, start, length, ids) of every document's pieces."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer, remembered).encode
-        for batch in batches:
+        for batch in (b.iloc[at:at + BATCH_DOCS] for b in batches for at in range(0, len(b), BATCH_DOCS)):
             rows = []
             for at, value in enumerate(batch["text"]):
                 ids = np.append(encode(value), np.uint32(end_token)).astype("<u4")
-                rows += [(at, n, start, len(part := ids[start:start + size]), zlib.crc32(part.tobytes()))
+                rows += [(at, n, start, len(part := ids[start:start + size]), part.tobytes())
                          for n, start in enumerate(range(0, len(ids), size))]
-            out = pd.DataFrame(rows, columns=["at", "piece", "start", "length", "ids_crc32"])
+            out = pd.DataFrame(rows, columns=["at", "piece", "start", "length", "ids"])
             out.insert(0, "id", batch["id"].take(out.pop("at")).array)
             yield out
 
     source = docs.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text"))
-    cut_up = source.mapInPandas(cut, "id string, piece int, start long, length long, ids_crc32 long")
+    cut_up = source.mapInPandas(cut, "id string, piece int, start long, length long, ids binary")
     return cut_up.withColumn("id", F.col("id").cast(docs.schema[id].dataType))
 
 
 def pack(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizer: str | None = None,
          end_token: int = END_TOKEN, size: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
-    """Pieces with the sequence and the offset in it that each one takes.
+    """Pieces with their token ids, the sequence and the offset in it that each one takes.
 
-    ``remembered`` bounds the words whose ids a worker keeps; it changes cost, not results.
+    ``ids`` holds little-endian unsigned 32-bit integers. A sequence is its pieces' ids in
+    the order of their offsets. ``remembered`` bounds the words whose ids a worker keeps;
+    it changes cost, not results.
     """
-    cut = stored(pieces(docs, id, text, tokenizer or default_tokenizer(), end_token, size, remembered), "pieces")
+    found = pieces(docs, id, text, tokenizer or default_tokenizer(), end_token, size, remembered)
+    cut = stored(found.withColumns({"ids_crc32": F.crc32("ids"), "row": F.monotonically_increasing_id()}), "pieces")
     groups = cut.count() // GROUP_PIECES + 1
 
     def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -123,16 +127,19 @@ def pack(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizer: str
         lengths = group["length"].tolist()
         bins = local_search(best_fit(lengths, size), lengths, size)
         order = np.array([i for b in bins for i in b])
-        out = group.iloc[order].drop(columns="group")
+        out = group.iloc[order][["row", "length"]]
         out["sequence_id"] = (int(key[0]) << 32) + np.repeat(np.arange(len(bins)), [len(b) for b in bins])
         out["offset"] = out.groupby("sequence_id")["length"].cumsum() - out["length"]
-        return out
+        return out.drop(columns="length")
 
-    dealt = cut.withColumn("group", F.pmod(F.xxhash64("id", "piece", "ids_crc32", "length"), F.lit(groups)))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema)
-    return dealt.groupBy("group").applyInPandas(pack_group, f"{schema}, sequence_id long, offset long")
+    # Places are found from lengths alone, so a group stays small; the ids join them afterwards.
+    dealt = cut.select("row", "id", "piece", "ids_crc32", "length",
+                       F.pmod(F.xxhash64("id", "piece", "ids_crc32", "length"), F.lit(groups)).alias("group"))
+    places = dealt.groupBy("group").applyInPandas(pack_group, "row long, sequence_id long, offset long")
+    return cut.drop("ids_crc32").join(places.hint("shuffle_hash"), "row").drop("row")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of a folder's ``documents`` table lies in the packed sequences."""
-    return pack(spark.read.parquet(f"{folder}/documents.parquet")).withColumnRenamed("id", "doc_id")
+    """Where every piece of a folder's ``documents`` table lies in the packed sequences, with a checksum of its ids."""
+    packed = pack(spark.read.parquet(f"{folder}/documents.parquet"))
+    return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -73,8 +73,8 @@ def test_packing(spark):
     expected = []
     for r in docs.collect():
         ids = np.append(encode(r.text), 1).astype("<u4")
-        expected += [(str(r.doc_id), n, s, len(ids[s:s + 4096]), zlib.crc32(ids[s:s + 4096].tobytes())) for n, s in enumerate(range(0, len(ids), 4096))]
-    assert sorted((str(r.id), r.piece, r.start, r.length, r.ids_crc32) for r in rows) == sorted(expected)
+        expected += [(str(r.doc_id), n, s, len(ids[s:s + 4096]), ids[s:s + 4096].tobytes()) for n, s in enumerate(range(0, len(ids), 4096))]
+    assert sorted((str(r.id), r.piece, r.start, r.length, bytes(r.ids)) for r in rows) == sorted(expected)
     for sequence in {r.sequence_id for r in rows}:
         at = 0
         for r in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
@@ -84,6 +84,19 @@ def test_packing(spark):
     assert packing.pack(empty(spark)).count() == 0
 
 
+def test_packed_checksums(spark):
+    folder = new_work_dir(spark, "test")
+    documents(spark).write.parquet(f"{folder}/documents.parquet")
+    rows = packing.packed_sequences(spark, folder)
+    assert rows.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    encode = encoder(default_tokenizer()).encode
+    expected = []
+    for r in documents(spark).collect():
+        ids = np.append(encode(r.text), 1).astype("<u4")
+        expected += [(str(r.doc_id), s, zlib.crc32(ids[s:s + 4096].tobytes())) for s in range(0, len(ids), 4096)]
+    assert sorted((str(r.doc_id), r.start, r.ids_crc32) for r in rows.collect()) == sorted(expected)
+
+
 def test_byte_bpe_equals_tiktoken(spark):
     path = byte_bpe.default_ranks()
     with open(path, "rb") as lines:
@@ -126,7 +139,9 @@ def test_pipeline(spark):
         docs = stage(spark, docs, "")
         assert docs.columns == documents(spark).columns
     packed = pipeline.STAGES[-1][1](spark, docs, "")
-    ids = {r.doc_id for r in packed.collect()}
+    rows = packed.collect()
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    ids = {r.doc_id for r in rows}
     assert {1, 2, 3, 7} <= ids and not ids & {4, 5, 6, 8}
     for _, stage in pipeline.STAGES:
         assert stage(spark, empty(spark), "").count() == 0

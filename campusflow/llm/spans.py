@@ -52,10 +52,13 @@ class Layer:
 
 
 def add_hidden(base: list[Span], found: Iterable[tuple[str, int, int]]) -> list[Span]:
-    """Base spans and those found by decoding that overlap no earlier span of their kind."""
+    """Base spans and those found by decoding that lie in no other span of their kind.
+
+    A wider one stays beside the base span in it: a disguise may hide only part of an identifier.
+    """
     spans = list(base)
     for kind, start, end in sorted(set(found), key=lambda s: (s[1], -s[2])):
-        if not any(k == kind and a < end and start < b for k, a, b, _ in spans):
+        if not any(k == kind and a <= start and end <= b for k, a, b, _ in spans):
             spans.append((kind, start, end, False))
     return spans
 

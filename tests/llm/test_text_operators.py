@@ -58,6 +58,18 @@ def test_disguised_spans_point_into_the_source():
     assert text[start:end] == "jo (at) example (dot) com" and not base
 
 
+# Addresses and the password are made up for the test.
+@pytest.mark.parametrize("text", ["john (dot) smith@example.com", "j\u043ehn@example.com"])
+def test_partly_disguised_addresses_are_masked_whole(text):
+    assert ("email", 0, len(text), False) in pii.find_spans(text)
+    assert pii.masked(f"to {text}, now") == "to [email], now"
+
+
+def test_partly_encoded_secrets_are_found_whole():
+    text = "password=abcdef%31%32%33XYZ"
+    assert secrets.find_spans(text) == [("assign", 0, 15, True), ("assign", 0, len(text), False)]
+
+
 PLAIN = "token=abcdef123456"
 
 

@@ -39,6 +39,11 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
                "seven": "7", "eight": "8", "nine": "9"}
 DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 SPELLED = re.compile(rf"(?<![a-z0-9]){DIGIT_WORD}(?:[ ,.-]{{1,2}}(?:{DIGIT_WORD}|[0-9]+)(?![a-z]))+", re.I | re.A)
+#: Any number of spelled digits; full stops between them may divide an IP address and stay.
+SPELLED_PART = re.compile(rf"(?<![a-z0-9]){DIGIT_WORD}(?:[ ,-]{{1,2}}(?:{DIGIT_WORD}|[0-9]+)(?![a-z]))*(?![a-z@])", re.I | re.A)
+#: What makes a single digit word part of a number: digits, digit words or a disguised dot beside it.
+NUMBER_BEFORE = re.compile(rf"(?:[0-9]|(?<![a-z]){DIGIT_WORD})[ ,.-]{{1,2}}\Z|(?:(?<![a-z])dot|[(\[{{<]\s?\.)\s?[)\]}}>]?\s?\Z", re.I | re.A)
+NUMBER_AFTER = re.compile(rf"[ ,.-]{{1,2}}(?:[0-9]|{DIGIT_WORD}(?![a-z]))|\s?(?:[(\[{{<]\s?(?:dot|\.)\s?[)\]}}>]|dot(?![a-z]))", re.I | re.A)
 PLUS = re.compile(r"(?<![a-z])plus (?=[0-9])", re.I | re.A)
 BRACKETED = re.compile(r"[(\[{<]\s?(?:at|dot|\.)\s?[)\]}>]", re.I | re.A)
 AT = re.compile(r"\s?[(\[{<]\s?at\s?[)\]}>]\s?| at (?=[a-z0-9-]+(?:\s?[(\[{<]\s?dot\s?[)\]}>]\s?| dot )[a-z])", re.I | re.A)
@@ -95,12 +100,31 @@ def spelled_digits(m: re.Match) -> str | None:
     return "".join(DIGIT_WORDS.get(p, p) for p in parts) if len(parts) > 2 else None
 
 
-def undisguise(text: str) -> Layer:
-    """The text in plain writing, each character with its place in the source."""
+def spelled_part(m: re.Match) -> str | None:
+    parts = re.findall(r"[a-z]+|[0-9]+", m[0].lower())
+    if len(parts) == 1 and not NUMBER_AFTER.match(m.string, m.end()) and not NUMBER_BEFORE.search(m.string[max(0, m.start() - 10):m.start()]):
+        return None
+    return "".join(DIGIT_WORDS.get(p, p) for p in parts)
+
+
+def undisguise(text: str) -> list[Layer]:
+    """The text in plain writing, each character with its place in the source.
+
+    A short digit word beside a number may belong to it or not, so there is a
+    second reading where such words are digits too.
+    """
     layer = Layer.of(text)
     if not text.isascii():
         layer = layer.rewrite(FOREIGN, plain_character)
-    layer = layer.rewrite(SPELLED, spelled_digits).rewrite(PLUS, lambda m: "+")
+    readings = [layer.rewrite(SPELLED, spelled_digits), layer.rewrite(SPELLED_PART, spelled_part)]
+    if readings[0].text == readings[1].text:
+        readings.pop()
+    return [plain_signs(r) for r in readings]
+
+
+def plain_signs(layer: Layer) -> Layer:
+    """Plus signs, "at" and "dot" that were written out."""
+    layer = layer.rewrite(PLUS, lambda m: "+")
     if BRACKETED.search(layer.text) or " dot " in layer.text.lower():
         layer = layer.rewrite(AT, lambda m: "@").rewrite(DOT, lambda m: ".")
     return layer
@@ -111,14 +135,12 @@ def find_spans(text: str | None) -> list[Span]:
     if not text:
         return []
     base = [(*s, True) for s in identifiers(text)]
-    layer = undisguise(text)
-    if layer.text == text:
-        return base
     hidden = []
-    for kind, start, end in identifiers(layer.text):
-        low, high = layer.source(start, end)
-        if text[low:high] != layer.text[start:end]:
-            hidden.append((kind, low, high))
+    for layer in undisguise(text):
+        for kind, start, end in identifiers(layer.text) if layer.text != text else ():
+            low, high = layer.source(start, end)
+            if text[low:high] != layer.text[start:end]:
+                hidden.append((kind, low, high))
     return sorted(add_hidden(base, hidden), key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -65,6 +65,20 @@ def test_partly_disguised_addresses_are_masked_whole(text):
     assert pii.masked(f"to {text}, now") == "to [email], now"
 
 
+# Numbers are made up for the test.
+@pytest.mark.parametrize("text, kind", [
+    ("192 dot 168 dot one dot one", "ip"), ("one nine two dot one six eight dot 0 dot one two", "ip"), ("10.one.two.three", "ip"),
+    ("4111 1111 1111 111 one", "card"), ("4111 1111 1111 11 one one", "card"),
+])
+def test_single_spelled_digits(text, kind):
+    assert pii.masked(f"use {text}, please") == f"use [{kind}], please"
+
+
+def test_digit_words_beside_numbers_hide_nothing():
+    assert pii.masked("\uff14111 1111 1111 1111 one of two@example.com") == "[card] one of [email]"
+    assert pii.find_spans("one of the two, or one two three") == []
+
+
 def test_partly_encoded_secrets_are_found_whole():
     text = "password=abcdef%31%32%33XYZ"
     assert secrets.find_spans(text) == [("assign", 0, 15, True), ("assign", 0, len(text), False)]

@@ -2,7 +2,7 @@
 
 A worklist holds layers of a text, at first the text itself. Each layer is
 scanned, then every piece of it that decodes (percent escapes, Unicode escapes,
-base64, compressed data) becomes a further layer, until nothing new comes up; a
+base64 also over several lines, UTF-16, compressed data) becomes a further layer, until nothing new comes up; a
 layer seen before is not taken again, which ends cycles. Layers remember which
 source characters they stand for, so a secret found three layers down is reported
 at its wrapping in the text.
@@ -15,11 +15,11 @@ repeated rows are treated alike; compressed data that unpacks to more than
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}(?![A-Za-z0-9+/_=-])")
+#: Base64 that goes on in the next line, which may be indented or quoted.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t>]*[A-Za-z0-9+/_-]+)+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: The shortest secret has 12 characters, so bytes without such a run hold none, encoded or not.
+READABLE = re.compile(rb"[\t\r\n -~]{12}|(?:[\t\r\n -~]\0){11}")
+UTF16 = re.compile(r"(?:[\t\r\n -~]\0){11,}[\t\r\n -~]?|(?:\0[\t\r\n -~]){12,}")
 MAX_UNPACKED = 64 << 20
 
 
@@ -51,17 +57,13 @@ def secrets(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def readable(data: bytes) -> str | None:
-    """The bytes as text, if they are printable UTF-8."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def as_text(data: bytes) -> str:
+    """Bytes as text, whatever they hold: secrets are ASCII, which Latin-1 reads as UTF-8 does."""
+    return data.decode("latin-1")
 
 
-def unpacked(data: bytes) -> bytes | None:
-    """Decompressed data, or None if it is not compressed or far too large."""
+def unpacked(data: bytes) -> tuple[bytes, int] | None:
+    """Decompressed data and the bytes it took, or None if it is not compressed or far too large."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         machine = zlib.decompressobj(47)
     elif data[:3] == b"BZh":
@@ -74,30 +76,54 @@ def unpacked(data: bytes) -> bytes | None:
         out = machine.decompress(data, MAX_UNPACKED + 1)
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
         return None
-    return out if machine.eof and len(out) <= MAX_UNPACKED else None
+    return (out, len(data) - len(machine.unused_data)) if machine.eof and len(out) <= MAX_UNPACKED else None
 
 
-def from_base64(piece: str) -> str | None:
-    """The text inside a base64 piece, below any compression."""
-    body = piece.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
+def base64_pieces(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Places of base64 pieces, each as its lines: every line alone, and lines of one width with a shorter last one."""
+    for m in BASE64.finditer(text):
+        yield [m.span()]
+    for m in WRAPPED.finditer(text) if "\n" in text else ():
+        lines = [line.span() for line in LINE.finditer(text, *m.span())]
+        widths = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            after = first + 1
+            while after < len(lines) and widths[after] == widths[first]:
+                after += 1
+            last = after + (after < len(lines) and widths[after] < widths[first])
+            if last - first > 1:
+                yield lines[first:last]
+            first = after
+
+
+def from_base64(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
+    """What a base64 piece holds, below any compression; each byte stands for the lines it comes from."""
+    body = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[:len(body) - (len(body) % 4 == 1)]
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    inner, used = unpacked(data) or (data, 0)
+    while (deeper := unpacked(inner)) is not None:
+        inner = deeper[0]
+    if not READABLE.search(inner):
         return None
-    while (inner := unpacked(data)) is not None:
-        data = inner
-    return readable(data)
+    bits = 8 * np.arange(len(data))
+    ends = np.cumsum([b - a for a, b in lines])
+    places = np.array([layer.source(*line) for line in lines])
+    starts = places[np.searchsorted(ends, bits // 6, "right"), 0]
+    stops = places[np.searchsorted(ends, (bits + 7) // 6, "right"), 1]
+    if used:  # compressed data is one whole
+        starts, stops = np.broadcast_to(starts[0], len(inner)), np.broadcast_to(stops[used - 1], len(inner))
+    return Layer(as_text(inner), starts, stops)
 
 
-def from_percent(m: re.Match) -> str | None:
-    return readable(bytes.fromhex(m[0].replace("%", "")))
+def from_percent(m: re.Match) -> str:
+    return as_text(bytes.fromhex(m[0].replace("%", "")))
 
 
-def from_escape(m: re.Match) -> str | None:
+def from_escape(m: re.Match) -> str:
     if m[0][1] == "x":
-        return readable(bytes.fromhex(m[0].replace("\\x", "")))
+        return as_text(bytes.fromhex(m[0].replace("\\x", "")))
     return bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be", "replace")
 
 
@@ -108,11 +134,10 @@ def inner_layers(layer: Layer) -> list[Layer]:
         found.append(layer.rewrite(PERCENT, from_percent))
     if "\\" in text:
         found.append(layer.rewrite(ESCAPE, from_escape))
-    for m in BASE64.finditer(text):
-        if (inner := from_base64(m[0])) is not None:
-            low, high = layer.source(*m.span())
-            found.append(Layer(inner, np.full(len(inner), low), np.full(len(inner), high)))
-    return found
+    for m in UTF16.finditer(text) if "\0" in text else ():
+        every = slice(m.start() + (m[0][0] == "\0"), m.end(), 2)
+        found.append(Layer(text[every], layer.starts[every], layer.ends[every]))
+    return found + [inner for lines in base64_pieces(text) if (inner := from_base64(layer, lines)) is not None]
 
 
 def find_spans(text: str | None) -> list[Span]:

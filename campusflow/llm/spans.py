@@ -56,10 +56,12 @@ def add_hidden(base: list[Span], found: Iterable[tuple[str, int, int]]) -> list[
 
     A wider one stays beside the base span in it: a disguise may hide only part of an identifier.
     """
-    spans = list(base)
-    for kind, start, end in sorted(set(found), key=lambda s: (s[1], -s[2])):
-        if not any(k == kind and a <= start and end <= b for k, a, b, _ in spans):
+    spans, reach = list(base), {}
+    every = [(*s[:3], False) for s in base] + [(*s, True) for s in set(found)]
+    for kind, start, end, hidden in sorted(every, key=lambda s: (s[1], -s[2], s[3])):
+        if hidden and end > reach.get(kind, -1):
             spans.append((kind, start, end, False))
+        reach[kind] = max(end, reach.get(kind, -1))
     return spans
 
 

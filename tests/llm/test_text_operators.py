@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import gzip
+import io
+import random
+import tarfile
 from urllib.parse import quote
 
 import pytest
@@ -97,6 +100,32 @@ def test_secrets_below_layers(wrapped):
     assert (kind, base) == ("assign", False) and start == 3 and end <= 3 + len(wrapped)
 
 
+def archive() -> bytes:
+    """A compressed tar file with a made-up secret between incompressible bytes."""
+    out = io.BytesIO()
+    with tarfile.open(fileobj=out, mode="w:gz") as tar:
+        for name, data in (("a", random.Random(1).randbytes(500)), ("b", PLAIN.encode())):
+            entry = tarfile.TarInfo(name)
+            entry.size = len(data)
+            tar.addfile(entry, io.BytesIO(data))
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("data", [
+    archive(), PLAIN.encode("utf-16"), PLAIN.encode("utf-16-be"), b"\xff\x00" + PLAIN.encode() + b"\x00", b"x" * 50 + b" " + PLAIN.encode() + b" " + b"y" * 40,
+])
+def test_secrets_in_binary_and_wrapped_base64(data):
+    for wrapped in (base64.b64encode(data).decode(), base64.encodebytes(data).decode().strip()):
+        text = f"internationalization\n{wrapped}\nThe end"
+        ((kind, start, end, base),) = secrets.find_spans(text)
+        assert (kind, start, end, base) == ("assign", 21, 21 + len(wrapped), False)
+
+
+def test_base64_lines_keep_their_own_places():
+    line = base64.b64encode(PLAIN.encode() + b"x").decode()  # no padding
+    assert [s[1:3] for s in secrets.find_spans(f"{line}\n{line}")] == [(0, len(line)), (len(line) + 1, 2 * len(line) + 1)]
+
+
 def test_secrets_as_written():
     assert secrets.find_spans("password: token: abcdefg") == []  # the first match is too short and is not retried
     assert secrets.find_spans("AKIA" + "B" * 16)[0][:3] == ("access", 0, 20)
@@ -104,9 +133,11 @@ def test_secrets_as_written():
 
 
 def test_long_texts_take_linear_time():
-    for piece in ("a", "1", "@", "1.", "%41", "+1", "token="):
+    for piece in ("a", "1", "@", "1.", "%41", "+1", "token=", "one ", "one dot ", "a\0"):
         pii.find_spans(piece * 200_000)
         secrets.find_spans(piece * 200_000)
+    for lines in ("A" * 76 + "\n", "A" * 20 + "\n" + "A" * 30 + "\n"):
+        secrets.find_spans(lines * 20_000)
 
 
 def test_span_columns_on_odd_tables(spark):

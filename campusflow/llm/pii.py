@@ -34,7 +34,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOK_ALIKES = str.maketrans("авеіјкмнорѕстухАВЕІЈКМНОРЅСТУХαεικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
                             "aBeijkmHopscTyxABEIJKMHOPSCTYXaeikvoptuxABEZHIKMNOPTYX")
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-FOREIGN = re.compile("[" + "".join(map(chr, LOOK_ALIKES)) + INVISIBLE + r"\uff01-\uff5e\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\U0001d7ce-\U0001d7ff]")
+#: Mathematical letters that Unicode keeps outside the block of the others.
+LETTERLIKE = "ℂℊℋℌℍℎℐℑℒℕℙℚℛℜℝℤℨℬℭℯℰℱℳℴ"
+FOREIGN = re.compile("[" + "".join(map(chr, LOOK_ALIKES)) + INVISIBLE + LETTERLIKE + r"\uff01-\uff5e\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\U0001d400-\U0001d7ff]")
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                "seven": "7", "eight": "8", "nine": "9"}
 DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
@@ -92,7 +94,7 @@ def plain_character(m: re.Match) -> str:
     if ord(character) in LOOK_ALIKES:
         return character.translate(LOOK_ALIKES)
     digit = unicodedata.digit(character, None)
-    return unicodedata.normalize("NFKC", character) if digit is None else str(digit)
+    return unicodedata.normalize("NFKC", character).translate(LOOK_ALIKES) if digit is None else str(digit)
 
 
 def spelled_digits(m: re.Match) -> str | None:

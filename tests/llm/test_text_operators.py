@@ -77,6 +77,14 @@ def test_single_spelled_digits(text, kind):
     assert pii.masked(f"use {text}, please") == f"use [{kind}], please"
 
 
+@pytest.mark.parametrize("first", [0x1D41A, 0x1D44E, 0x1D4B6, 0x1D51E, 0x1D552, 0x1D5BA, 0x1D68A])
+def test_mathematical_letters(first):
+    # The address is made up; a few letters of these alphabets stand elsewhere in Unicode.
+    elsewhere = {0x1D455: "ℎ", 0x1D4BA: "ℯ", 0x1D4BC: "ℊ", 0x1D4C4: "ℴ"}
+    styled = "".join(elsewhere.get(at := first + ord(c) - 97, chr(at)) if c.isalpha() else c for c in "john@example.com")
+    assert pii.masked(f"to {styled}, now") == "to [email], now"
+
+
 def test_digit_words_beside_numbers_hide_nothing():
     assert pii.masked("\uff14111 1111 1111 1111 one of two@example.com") == "[card] one of [email]"
     assert pii.find_spans("one of the two, or one two three") == []

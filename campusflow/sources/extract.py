@@ -77,14 +77,17 @@ def ordered_page(df: DataFrame, limit: int = 1000, offset: int = 0, column: str
     the first column) ascending, NULLs last.
 
     Ties are broken by all other columns, so successive pages meet every row
-    exactly once. To walk a whole large table, number its rows once with
-    ``with_positions`` instead of sorting it again for each page.
+    exactly once. The page is cut out by global position, so no task holds more
+    than its share of the sorted rows, however deep the page lies. To walk a whole
+    large table, number its rows once with ``with_positions`` instead of sorting
+    it again for each page.
     """
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must be non-negative")
     first = column or df.columns[0]
     order = [ascending_nulls_last(df, c) for c in [first, *(c for c in df.columns if c != first)]]
-    return df.orderBy(*order).offset(offset).limit(limit)
+    at = F.col("_position")
+    return with_positions(df, order, "_position").where((at >= offset) & (at < offset + limit)).orderBy(at).drop("_position")
 
 
 def ordered_page_at(spark: SparkSession, folder: str, limit: int = 1000, offset: int = 0) -> DataFrame:

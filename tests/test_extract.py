@@ -45,6 +45,11 @@ def test_ordered_page(spark):
     assert extract.ordered_page(df, 10, 10**6).count() == 0
 
 
+def test_deep_pages_do_not_gather_the_rows_before_them(spark):
+    plan = extract.ordered_page(_views(spark), 10, 3000)._jdf.queryExecution().executedPlan().toString()
+    assert "Limit" not in plan and "TakeOrdered" not in plan
+
+
 def test_pages_walk_a_table_with_ties_exactly_once(spark):
     rows = [(n % 3 if n % 7 else None, n // 2, f"r{n % 5}") for n in range(500)]
     df = spark.createDataFrame(rows, "user_id bigint, b bigint, c string").repartition(5)

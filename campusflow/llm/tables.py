@@ -27,3 +27,10 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def new_column(df: DataFrame, name: str) -> str:
+    """``name`` for a column about to be added; fails if the table already has it."""
+    if free_name(df, name) != name:
+        raise ValueError(f"the table already has a column {name!r}; choose another name for the new one")
+    return name

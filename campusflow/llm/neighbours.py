@@ -7,9 +7,11 @@ How many leaves a search visits is calibrated: for ``CALIBRATION_QUERIES`` queri
 the exact neighbours are found among all rows, and visits are widened until the
 wanted share of them would have been met; all queries then visit that many.
 
-Crowded leaves are split into blocks and queries go to each block, so one task
-never holds more than about ``BLOCK_ROWS`` vectors. Of equal vectors only the k + 1
-smallest ids can be among anyone's k nearest, so only those are filed.
+Neighbouring leaves share a shelf of about ``SHELF_ROWS`` vectors, and a crowded leaf
+has several. Queries travel in packs, one for each shelf that any of them visits, and
+are compared there with the vectors of the leaves they visit; a task holds a few packs
+and shelves at a time. Of equal vectors only the k + 1 smallest ids can be among
+anyone's k nearest, so only those are filed.
 
 Defined results: vectors that are null, zero, of another length than most, or hold
 null or non-finite components, and rows without an id, take no part; an id that
@@ -33,8 +35,9 @@ FIT_ROWS = 20_000
 LEAF_SAMPLE = 40
 BRANCHES = 8
 CALIBRATION_QUERIES = 200
-RECALL = 0.97
-BLOCK_ROWS = 4096
+RECALL = 0.95
+SHELF_ROWS = 8192
+PACK_QUERIES = 1024
 
 
 def centre_groups(rows: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
@@ -93,12 +96,18 @@ class Tree:
         return found
 
 
-def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
-    """(query_id, vec_id, score) of each query's k largest inner products, ties to the smaller id."""
+def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int,
+            visited: np.ndarray | None = None) -> pd.DataFrame:
+    """(query_id, vec_id, score) of each query's k largest inner products, ties to the smaller id.
+
+    ``visited`` says which rows each query is compared with, if not all.
+    """
     out = []
     for at in range(0, len(queries), 256):
         scores = queries[at:at + 256] @ rows.T
         scores[query_ids[at:at + 256, None] == ids[None, :]] = -np.inf
+        if visited is not None:
+            scores[~visited[at:at + 256]] = -np.inf
         cut = np.partition(scores, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(scores), -np.inf)
         # A matrix product may round equal vectors differently, so close calls are scored again one by one.
         slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(cut), cut, 0)))
@@ -159,32 +168,49 @@ def search(vectors: DataFrame, is_query, k: int = 20, id: str = "vec_id", vector
     visits = int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
 
     counts = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # at most one row per leaf
-    blocks = {leaf: n // BLOCK_ROWS + 1 for leaf, n in counts.items()}
-    query_blocks = queries.count() * visits // max(1, len(counts)) // BLOCK_ROWS + 1
+    held = np.array([counts.get(leaf, 0) for leaf in range(len(tree.centres))])
+    split = held // SHELF_ROWS + 1
+    # Leaves lie on shelves in the order of the tree; a crowded one begins a shelf and takes several.
+    shelf, free, first = 0, SHELF_ROWS, np.zeros(len(held), np.int64)
+    for leaf in tree.leaves:
+        if held[leaf] > free:
+            shelf, free = shelf + 1, SHELF_ROWS
+        first[leaf] = shelf
+        free -= held[leaf]
+        if split[leaf] > 1:
+            shelf, free = shelf + split[leaf], SHELF_ROWS
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[at:at + PACK_QUERIES] for b in batches for at in range(0, len(b), PACK_QUERIES)):
+            asked = np.zeros((len(batch), len(held)), bool)
+            vectors = matrix(batch["vector"])
+            for n, query in enumerate(vectors):
+                order = np.array(shared.value.visit(query, len(tree.leaves)))
+                enough = np.searchsorted(np.cumsum(held[order]), k + 1) + 1  # on past the calibrated number while short of k candidates
+                asked[n, order[:max(visits, enough)]] = True
+            wanted = np.flatnonzero(asked.any(axis=0) & (held > 0))
+            shelves = np.unique(np.concatenate([np.arange(first[leaf], first[leaf] + split[leaf]) for leaf in wanted]))
+            for at in shelves:
+                yield pd.DataFrame({"shelf": [at], "asked": [np.packbits(asked, axis=1).tobytes()],
+                                    "query_ids": [batch["id"].to_numpy(np.int64).tobytes()], "queries": [vectors.tobytes()]})
+
+    def put(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"shelf": rows["shelf"][:1], "ids": rows["id"].to_numpy(np.int64).tobytes(),
+                             "leaves": rows["leaf"].to_numpy(np.int64).tobytes(), "vectors": matrix(rows["vector"]).tobytes()})
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i, q in zip(batch["id"], batch["vector"]):
-                found, met = [], 0
-                for leaf in shared.value.visit(q, len(tree.leaves)):  # on past the calibrated number while short of k candidates
-                    if len(found) >= visits and met > k:
-                        break
-                    found.append(leaf)
-                    met += counts.get(leaf, 0)
-                at = [(leaf, b) for leaf in found for b in range(blocks.get(leaf, 0))]
-                yield pd.DataFrame({"id": i, "vector": [q] * len(at), "leaf": [x for x, _ in at], "block": [b for _, b in at]})
-
-    def match(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if not len(left) or not len(right):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return nearest(left["id"].to_numpy(), matrix(left["vector"]), right["id"].to_numpy(), matrix(right["vector"]), k)
-
-    keys = ["leaf", "block", "query_block"]
-    asked = queries.mapInPandas(route, "id long, vector array<double>, leaf long, block long").withColumn("query_block", F.pmod(mixed, F.lit(query_blocks)))
-    per_leaf = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair)) if blocks else F.create_map(F.lit(0), F.lit(1))
-    held = filed.withColumn("block", F.pmod(mixed, per_leaf[F.col("leaf")]).cast("long")).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(match, "query_id long, vec_id long, score double")
+            for pack in batch.itertuples():
+                query_ids, ids, leaves = (np.frombuffer(raw, np.int64) for raw in (pack.query_ids, pack.ids, pack.leaves))
+                asked = np.unpackbits(np.frombuffer(pack.asked, np.uint8).reshape(len(query_ids), -1), axis=1).astype(bool)
+                yield nearest(query_ids, np.frombuffer(pack.queries).reshape(len(query_ids), -1),
+                              ids, np.frombuffer(pack.vectors).reshape(len(ids), -1), k, asked[:, leaves])
+
+    places = spark.createDataFrame([(leaf, int(first[leaf]), int(split[leaf])) for leaf in tree.leaves], "leaf long, first long, split long")
+    shelves = (filed.join(F.broadcast(places), "leaf").withColumn("shelf", F.col("first") + F.pmod(mixed, F.col("split")))
+               .groupBy("shelf").applyInPandas(put, "shelf long, ids binary, leaves binary, vectors binary"))
+    packs = queries.mapInPandas(route, "shelf long, asked binary, query_ids binary, queries binary")
+    found = packs.join(shelves.hint("merge"), "shelf").mapInPandas(match, "query_id long, vec_id long, score double")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

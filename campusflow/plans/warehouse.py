@@ -8,6 +8,11 @@ versioned physical table (``<table>__v<n>_<random>``):
   catalog operation. A failed write leaves the view on the previous version,
   so readers never see a half-built table; the schema may change.
 - ``append`` inserts into the current version, matching columns by name.
+- ``append_batch`` adds a stream's micro-batch exactly once. Its rows are written to
+  a folder of their own, which then becomes a partition (stream, batch) of a second
+  table that the view reads too. The catalog's list of partitions is the record of
+  committed batches: a batch that is replayed after a stop is found there and left
+  alone, and what a stopped attempt wrote is never read.
 - ``reload`` empties a table but keeps its definition: the new version has
   the old columns and types, filled from the source by name.
 
@@ -16,9 +21,9 @@ aggregations on that key read them without an exchange.
 
 After a swap the previous version is dropped when this warehouse object wrote
 it; a query that started reading it before the swap may then fail. Pass
-``keep_previous=True`` to keep old versions for long-running readers. Versions
-written by earlier runs are never dropped here; ``superseded`` lists them for
-whoever keeps the catalog tidy.
+``keep_previous=True`` to keep old versions for long-running readers; ``forget``
+drops them once they are no longer needed. Versions written by earlier runs are
+never dropped here; ``superseded`` lists them for whoever keeps the catalog tidy.
 """
 
 from __future__ import annotations
@@ -37,6 +42,11 @@ LAYERS = ("staging", "core", "mart")
 DEFAULT_BUCKETS = 32
 
 
+def batches_of(physical: str) -> str:
+    """The table that holds the micro-batches appended to a version."""
+    return f"{physical}_batches"
+
+
 class SchemaMismatch(ValueError):
     """A source column has no column of the same name in the target table."""
 
@@ -131,12 +141,77 @@ class Warehouse:
         else:
             df.write.format("parquet").mode("errorifexists").saveAsTable(target)
         self._made_here.add(f"{layer}.{physical}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} AS SELECT * FROM {target}")
-        if previous and not self.keep_previous and f"{layer}.{previous}" in self._made_here:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, previous)}")
-            self._made_here.discard(f"{layer}.{previous}")
+        if previous and (last := self._last_batches(layer, previous)):
+            # The new version holds the rows of all batches so far; the streams' places stay known.
+            self._create_batches(layer, physical)
+            for stream, batch in last.items():
+                self._add_batch(layer, physical, stream, batch, self.spark.table(target).limit(0))
+        self._publish(layer, table, physical)
+        if not self.keep_previous:
+            self._drop_own(layer, previous)
         return physical
 
+    def _publish(self, layer: str, table: str, physical: str) -> None:
+        """Point the table's view at a version and, if it has any, its streamed batches."""
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(self.qualified(layer, physical)).columns)
+        rows = f"SELECT {columns} FROM {self.qualified(layer, physical)}"
+        if self.exists(layer, batches_of(physical)):
+            rows = f"SELECT {columns} FROM {self.qualified(layer, batches_of(physical))} UNION ALL {rows}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} AS {rows}")
+
+    def _drop_own(self, layer: str, physical: str | None) -> None:
+        """Drop a version and its batches if this object wrote them."""
+        for name in (physical, batches_of(physical)) if physical else ():
+            if f"{layer}.{name}" in self._made_here:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+                self._made_here.discard(f"{layer}.{name}")
+
+    def forget(self, layer: str, table: str) -> list[str]:
+        """Drop every superseded version that this object wrote; returns those left, which earlier runs wrote."""
+        for physical in self.superseded(layer, table):
+            self._drop_own(layer, physical)
+        return self.superseded(layer, table)
+
+    def _create_batches(self, layer: str, physical: str) -> None:
+        fields = self.spark.table(self.qualified(layer, physical)).schema.fields
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        self.spark.sql(f"CREATE TABLE {self.qualified(layer, batches_of(physical))} ({columns}, `_stream` STRING, `_batch` BIGINT) "
+                       "USING parquet PARTITIONED BY (`_stream`, `_batch`)")
+        self._made_here.add(f"{layer}.{batches_of(physical)}")
+
+    def _last_batches(self, layer: str, physical: str) -> dict[str, int]:
+        """The last committed batch of each stream that wrote to a version."""
+        if not self.exists(layer, batches_of(physical)):
+            return {}
+        last: dict[str, int] = {}
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(layer, batches_of(physical))}").collect():
+            stream, batch = (part.split("=", 1)[1] for part in row[0].split("/"))
+            last[stream] = max(int(batch), last.get(stream, -1))
+        return last
+
+    def _add_batch(self, layer: str, physical: str, stream: str, batch: int, rows: DataFrame) -> None:
+        folder = f"{self.location}/{layer}/{batches_of(physical)}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, batches_of(physical))} ADD PARTITION "
+                       f"(`_stream`='{stream}', `_batch`={batch}) LOCATION '{folder}'")
+
+    def append_batch(self, layer: str, table: str, rows: DataFrame, stream: str, batch: int) -> bool:
+        """Append a stream's micro-batch, matching columns by name, unless it is there already.
+
+        ``stream`` names the stream (letters, digits, ``_`` and ``-``); its batches come in ascending
+        order, one at a time. Returns whether the batch was new.
+        """
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", stream):
+            raise ValueError(f"not a name for a stream: {stream!r}")
+        physical = self.current_version(layer, table)
+        if not self.exists(layer, batches_of(physical)):
+            self._create_batches(layer, physical)
+            self._publish(layer, table, physical)
+        if batch <= self._last_batches(layer, physical).get(stream, -1):
+            return False
+        self._add_batch(layer, physical, stream, batch, align_by_name(rows, self.spark.table(self.qualified(layer, physical)).schema))
+        return True
+
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Insert rows into ``table``, matching columns by name; creates it when missing."""
         if not self.exists(layer, table):

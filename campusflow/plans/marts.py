@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.marts import MART_DISTRIBUTION, MART_TOTAL_COLUMN, build_mart, mart_counts_sql, mart_sql
-from campusflow.plans.core import load_core, stored_core
+from campusflow.plans.core import core_counts, load_core, stored_core
 from campusflow.plans.warehouse import Warehouse
 from campusflow.sources.tables import read_sources
 
@@ -81,6 +81,18 @@ def mart_totals(wh: Warehouse, phase: str, marts=MARTS) -> DataFrame:
     return out
 
 
+def fact_and_mart_values(wh: Warehouse) -> dict[str, int]:
+    """Rows of each fact and the total of each mart, as stored now."""
+    facts = {r.table_name: r.row_count for r in core_counts(wh).where(F.col("table_name").startswith("fact_")).collect()}
+    return facts | {r.mart_name: r.total for r in mart_totals(wh, "now").collect()}
+
+
+def changed_values(wh: Warehouse, before: dict[str, int], after: dict[str, int]) -> DataFrame:
+    """(table_name, value_before, value_after) of two sets of values."""
+    return wh.spark.createDataFrame([(name, before[name], value) for name, value in after.items()],
+                                    "table_name string, value_before bigint, value_after bigint")
+
+
 def warehouse_with_core(spark: SparkSession, folder: str, loads: int = 1) -> Warehouse:
     """A fresh warehouse whose core holds ``loads`` appending loads of a snapshot."""
     wh = Warehouse.fresh(spark, "marts")

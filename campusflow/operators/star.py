@@ -178,7 +178,7 @@ BROADCAST_MAX_LESSONS = 2_000_000
 
 
 def fact_lesson_views(lesson_views: DataFrame, lesson_dim: DataFrame,
-                      broadcast_max_rows: int = BROADCAST_MAX_LESSONS) -> DataFrame:
+                      broadcast_max_rows: int = BROADCAST_MAX_LESSONS, check_dropped: bool = False) -> DataFrame:
     """One row per pair of a view and a lesson-dimension row with the same
     lesson id. Views of NULL or unknown lessons are dropped; a lesson listed k
     times yields k rows per view.
@@ -188,14 +188,17 @@ def fact_lesson_views(lesson_views: DataFrame, lesson_dim: DataFrame,
     ``broadcast_max_rows`` it is broadcast, so the join is map-side and a hot
     lesson costs nothing extra. A larger catalog is left to the planner: a
     sort-merge join with adaptive skew splitting.
+
+    With ``check_dropped``, as when the fact is stored, a bad user id fails the query
+    even on a view without a lesson id; otherwise the scan skips such views.
     """
     t = _types(lesson_views)
-    v = lesson_views.where(F.col("lesson_id").isNotNull()).select(
+    v = (lesson_views if check_dropped else lesson_views.where(F.col("lesson_id").isNotNull())).select(
         to_int32("user_id", t["user_id"], "lesson_views.user_id").alias("v_user_id"),
         to_int32("lesson_id", t["lesson_id"], "lesson_views.lesson_id").alias("v_lesson_id"),
         F.col("viewed_at").alias("v_viewed_at"))
-    # Reading both ids here makes a bad one fail the load even where no lesson matches.
-    v = v.where(F.col("v_user_id").isNull() | (F.col("v_user_id") >= INT32_MIN)).where(F.col("v_lesson_id") >= INT32_MIN)
+    # The join key reads both ids, so a bad one fails the load even where no lesson matches.
+    v = v.withColumn("v_lesson_id", F.when(F.coalesce(F.col("v_user_id") >= INT32_MIN, F.lit(True)), F.col("v_lesson_id")))
     d = lesson_dim.select("lesson_id", "course_id")
     if broadcast_max_rows and d.count() <= broadcast_max_rows:
         d = F.broadcast(d)
@@ -257,7 +260,8 @@ def fact_enrollments_at(spark, folder: str) -> DataFrame:
 
 
 def fact_lesson_views_at(spark, folder: str) -> DataFrame:
-    return core_at(spark, folder).fact_lesson_views
+    from campusflow.sources.tables import read_table
+    return fact_lesson_views(read_table(spark, folder, "lesson_views"), core_at(spark, folder).dim_lesson, check_dropped=True)
 
 
 def rejected_lesson_views_at(spark, folder: str) -> DataFrame:

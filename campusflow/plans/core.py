@@ -60,9 +60,11 @@ def validate_casts(src: Sources, sample_size: int = 20) -> None:
     """Raise ``CastValidationError`` listing (a few of) the raw values the core
     casts would reject. One aggregation pass over the converted columns."""
     bad = core_cast_validation(src)
-    found = bad.limit(sample_size).collect()
+    found = bad.limit(sample_size + 1).collect()
     if found:
-        listed = "; ".join(f"{r.table_name}.{r.column_name}={r.bad_value!r} ({r.rows} rows)" for r in found)
+        listed = "; ".join(f"{r.table_name}.{r.column_name}={r.bad_value!r} ({r.rows} rows)" for r in found[:sample_size])
+        if len(found) > sample_size:
+            listed += "; and more, which core_cast_validation lists"
         raise CastValidationError(f"core casts would fail: {listed}")
 
 
@@ -91,7 +93,7 @@ def load_core(wh: Warehouse, sources: Sources | None = None, mode: str = "append
     stored_lessons = wh.read("core", "dim_lesson")
     _run_all([
         lambda: _write(wh, "fact_enrollments", star.fact_enrollments(src.enrollments), mode),
-        lambda: _write(wh, "fact_lesson_views", star.fact_lesson_views(src.lesson_views, stored_lessons), mode),
+        lambda: _write(wh, "fact_lesson_views", star.fact_lesson_views(src.lesson_views, stored_lessons, check_dropped=True), mode),
     ] + ([lambda: quarantine_rejected_views(wh, src, mode)] if quarantine else []))
     return core_counts(wh)
 

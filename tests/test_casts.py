@@ -61,3 +61,12 @@ def test_rounded_fraction(spark, num, den, expected):
     out = df.select(casts.rounded_fraction(F.col("n"), F.col("d")).alias("r"))
     assert out.first().r == expected
     assert str(out.schema["r"].dataType) == "DecimalType(23,2)"
+
+
+def test_bad_user_id_on_a_view_without_lesson_fails(spark):
+    from campusflow.operators.star import fact_lesson_views
+    lessons = spark.createDataFrame([(1, 2)], "lesson_id int, course_id int")
+    for lesson in (None, 7, 1):
+        views = spark.createDataFrame([(2 ** 40, lesson, None), (1, 1, None)], "user_id bigint, lesson_id bigint, viewed_at timestamp_ntz")
+        with pytest.raises(Exception, match="cannot convert lesson_views.user_id"):
+            fact_lesson_views(views, lessons, check_dropped=True).collect()

@@ -4,23 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from campusflow.session import new_work_dir
+from campusflow.session import stored
+
+__all__ = ["WHITE_SPACE", "free_name", "new_column", "stored"]
 
 #: The six ASCII white-space characters that separate words.
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that survive lost executors instead of
-    recomputing (or half recomputing) what came before.
-    """
-    path = f"{new_work_dir(df.sparkSession, purpose)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, wanted: str) -> str:
     """A column name that the table does not use yet (Spark ignores case)."""
     taken = {c.lower() for c in df.columns}

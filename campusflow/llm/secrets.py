@@ -8,18 +8,21 @@ source characters they stand for, so a secret found three layers down is reporte
 at its wrapping in the text.
 
 Defined results: a null or empty text has no spans; texts are read whole;
-repeated rows are treated alike; compressed data that unpacks to more than
-``MAX_UNPACKED`` bytes is taken for an archive bomb and stays packed.
+repeated rows are treated alike; an empty table gives an empty table; compressed data
+is unpacked and scanned piece by piece, so its size costs time but no memory, and a
+damaged or cut-off archive is read as far as it goes.
 """
 
 from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,7 +46,11 @@ LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: The shortest secret has 12 characters, so bytes without such a run hold none, encoded or not.
 READABLE = re.compile(rb"[\t\r\n -~]{12}|(?:[\t\r\n -~]\0){11}")
 UTF16 = re.compile(r"(?:[\t\r\n -~]\0){11,}[\t\r\n -~]?|(?:\0[\t\r\n -~]){12,}")
-MAX_UNPACKED = 64 << 20
+#: Bytes of unpacked data scanned at once, and how many of them the next piece repeats at least.
+PIECE = 8 << 20
+OVERLAP = 64 << 10
+UNPACKERS = [((b"\x1f\x8b", b"\x78"), lambda: zlib.decompressobj(47)), ((b"BZh",), bz2.BZ2Decompressor),
+             ((b"\xfd7zXZ\x00",), lzma.LZMADecompressor)]
 
 
 def secrets(text: str) -> list[tuple[str, int, int]]:
@@ -62,21 +69,56 @@ def as_text(data: bytes) -> str:
     return data.decode("latin-1")
 
 
-def unpacked(data: bytes) -> tuple[bytes, int] | None:
-    """Decompressed data and the bytes it took, or None if it is not compressed or far too large."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        machine = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        machine = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        machine = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        out = machine.decompress(data, MAX_UNPACKED + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    return (out, len(data) - len(machine.unused_data)) if machine.eof and len(out) <= MAX_UNPACKED else None
+def unpacker(data: bytes):
+    """A new decompressor for data that begins like compressed data, else None."""
+    return next((make() for starts, make in UNPACKERS if data.startswith(starts)), None)
+
+
+def members(data: Iterable[bytes]) -> Iterator[bytes]:
+    """Unpack a stream of compressed members one after the other; ends where it is damaged or cut off."""
+    machine = None
+    for part in data:
+        machine = machine or unpacker(part)
+        while machine:
+            try:
+                out = machine.decompress(part, PIECE)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                return
+            if out:
+                yield out
+            if machine.eof:
+                part = machine.unused_data
+                machine = unpacker(part)
+                continue
+            part = getattr(machine, "unconsumed_tail", b"")
+            if not part and not out:
+                break  # it needs more
+        if not machine:
+            return
+
+
+def unpacked(data: Iterable[bytes]) -> Iterator[bytes]:
+    """Data below any compression, part by part."""
+    data = iter(data)
+    first = next(data, b"")
+    if unpacker(first):
+        inner = members(chain([first], data))
+        if (start := next(inner, None)) is not None:
+            yield from unpacked(chain([start], inner))
+            return
+    yield first
+    yield from data
+
+
+def readable_pieces(data: Iterable[bytes]) -> Iterator[str]:
+    """Unpacked data as text pieces; each repeats the end of the one before, from a white space on."""
+    kept = ""
+    for part in data:
+        if kept or READABLE.search(part):
+            text = kept + as_text(part)
+            yield text
+            at = max(len(text) - OVERLAP, 0)
+            kept = text[max(text.rfind(" ", 0, at), text.rfind("\n", 0, at), 0):]
 
 
 def base64_pieces(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -97,24 +139,23 @@ def base64_pieces(text: str) -> Iterator[list[tuple[int, int]]]:
             first = after
 
 
-def from_base64(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
-    """What a base64 piece holds, below any compression; each byte stands for the lines it comes from."""
+def from_base64(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What a base64 piece holds; each byte stands for the lines it comes from, and what was compressed for all of them."""
     body = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     body = body[:len(body) - (len(body) % 4 == 1)]
     data = base64.b64decode(body + "=" * (-len(body) % 4))
-    inner, used = unpacked(data) or (data, 0)
-    while (deeper := unpacked(inner)) is not None:
-        inner = deeper[0]
-    if not READABLE.search(inner):
-        return None
-    bits = 8 * np.arange(len(data))
-    ends = np.cumsum([b - a for a, b in lines])
     places = np.array([layer.source(*line) for line in lines])
-    starts = places[np.searchsorted(ends, bits // 6, "right"), 0]
-    stops = places[np.searchsorted(ends, (bits + 7) // 6, "right"), 1]
-    if used:  # compressed data is one whole
-        starts, stops = np.broadcast_to(starts[0], len(inner)), np.broadcast_to(stops[used - 1], len(inner))
-    return Layer(as_text(inner), starts, stops)
+    if unpacker(data):
+        found = False
+        for text in readable_pieces(unpacked(members([data]))):
+            found = True
+            yield Layer(text, np.broadcast_to(places[0, 0], len(text)), np.broadcast_to(places[-1, 1], len(text)))
+        if found:
+            return
+    if READABLE.search(data):
+        bits = 8 * np.arange(len(data))
+        ends = np.cumsum([b - a for a, b in lines])
+        yield Layer(as_text(data), places[np.searchsorted(ends, bits // 6, "right"), 0], places[np.searchsorted(ends, (bits + 7) // 6, "right"), 1])
 
 
 def from_percent(m: re.Match) -> str:
@@ -127,33 +168,40 @@ def from_escape(m: re.Match) -> str:
     return bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def inner_layers(layer: Layer) -> list[Layer]:
+def inner_layers(layer: Layer) -> Iterator[Layer]:
     """What a layer holds in encoded form."""
-    text, found = layer.text, []
+    text = layer.text
     if "%" in text:
-        found.append(layer.rewrite(PERCENT, from_percent))
+        yield layer.rewrite(PERCENT, from_percent)
     if "\\" in text:
-        found.append(layer.rewrite(ESCAPE, from_escape))
+        yield layer.rewrite(ESCAPE, from_escape)
     for m in UTF16.finditer(text) if "\0" in text else ():
         every = slice(m.start() + (m[0][0] == "\0"), m.end(), 2)
-        found.append(Layer(text[every], layer.starts[every], layer.ends[every]))
-    return found + [inner for lines in base64_pieces(text) if (inner := from_base64(layer, lines)) is not None]
+        yield Layer(text[every], layer.starts[every], layer.ends[every])
+    for lines in base64_pieces(text):
+        yield from from_base64(layer, lines)
+
+
+def layer_print(layer: Layer) -> tuple[bytes, int, int]:
+    """Tells layers apart without keeping their texts."""
+    digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+    return digest, int(layer.starts[0]), int(layer.ends[-1])
 
 
 def find_spans(text: str | None) -> list[Span]:
     """Spans of secrets, by start, then kind."""
     if not text:
         return []
-    base = [(*s, True) for s in secrets(text)]
-    seen, work, hidden = {(text, 0, len(text))}, inner_layers(Layer.of(text)), []
+    base, whole = [(*s, True) for s in secrets(text)], Layer.of(text)
+    seen, work, hidden = set(), [inner_layers(whole)], set()
     while work:
-        layer = work.pop()
-        place = (layer.text, int(layer.starts[0]), int(layer.ends[-1]))
-        if place in seen:
-            continue
-        seen.add(place)
-        hidden += [(kind, *layer.source(a, b)) for kind, a, b in secrets(layer.text)]
-        work += inner_layers(layer)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer is not whole and (mark := layer_print(layer)) not in seen:
+            seen.add(mark)
+            hidden |= {(kind, *layer.source(a, b)) for kind, a, b in secrets(layer.text)}
+            work.append(inner_layers(layer))
     return sorted(add_hidden(base, hidden), key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import hashlib
 import io
 import random
+import re
 import tarfile
 from urllib.parse import quote
 
@@ -129,6 +132,44 @@ def test_secrets_in_binary_and_wrapped_base64(data):
         assert (kind, start, end, base) == ("assign", 21, 21 + len(wrapped), False)
 
 
+def test_secrets_far_inside_archives():
+    secret = b"\n" + PLAIN.encode() + b"\n"
+    big = gzip.compress(b"a b " * (17 << 20) + secret)  # 68 MB before the secret
+    second = gzip.compress(b"nothing here") + gzip.compress(secret)
+    noise = base64.b64encode(random.Random(3).randbytes(9000))
+    cut_off = gzip.compress(secret + noise)[:-4000]
+    twice = gzip.compress(bz2.compress(secret * 2))
+    for data in (big, second, cut_off, twice):
+        wrapped = base64.b64encode(data).decode()
+        assert secrets.find_spans(f"so {wrapped}") == [("assign", 3, 3 + len(wrapped.rstrip("=")), False)] or \
+            secrets.find_spans(f"so {wrapped}") == [("assign", 3, 3 + len(wrapped), False)]
+
+
+def plain_spans(text):
+    """The patterns as stated, without shortcuts."""
+    found = []
+    for m in re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A):
+        found += [("assign", *m.span())] if len(m[2]) >= 6 else []
+    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted(found, key=lambda s: (s[1], ["assign", "access", "hex"].index(s[0])))
+
+
+def test_digests_of_secrets_equal_the_plain_patterns(spark, tmp_path):
+    rng = random.Random(9)
+    # Made-up credentials, whole and broken.
+    parts = ["password", "Secret", "api_key", "APIKEY", "token", "=", ": ", '"', "'", "abcdef", "x1", "AKIA", "ABCDEFGH12345678", "0123456789abcdef",
+             "deadbeef" * 3, " ", "\n", "é", "ſecret", "KEY"]
+    texts = [None, ""] + ["".join(rng.choice(parts) for _ in range(rng.randint(1, 25))) for _ in range(1500)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in secrets.secret_spans(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(s[0] == kind for s in spans) for kind in ("assign", "access", "hex"))
+        written = [f"{kind}:{a}:{b}" for kind, a, b in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert set(written) <= set(row.spans.split(",")) or not written
+
+
 def test_base64_lines_keep_their_own_places():
     line = base64.b64encode(PLAIN.encode() + b"x").decode()  # no padding
     assert [s[1:3] for s in secrets.find_spans(f"{line}\n{line}")] == [(0, len(line)), (len(line) + 1, 2 * len(line) + 1)]

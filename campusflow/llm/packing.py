@@ -2,10 +2,10 @@
 
 Documents become token ids with an end token; only those longer than a sequence
 are cut. The pieces are dealt out evenly to groups of about ``GROUP_PIECES``, and
-each group is packed on its own: best fit, longest first, then a local search
-over the sequences that still have room. It moves a piece, or exchanges one for
-one or two for one, whenever that makes a fuller sequence fuller (the sum of
-squared fills rises), so the emptiest sequences drain and vanish.
+each group is packed on its own: best fit, longest first, then a local search that
+drains the emptiest sequence into the others. A piece moves to the fullest sequence that
+takes it, or is exchanged for one or two shorter ones, so that a fuller sequence becomes
+fuller (the sum of squared fills rises) and the emptiest ones vanish.
 
 Defined results: a null or empty text is one piece holding just the end token;
 repeated rows are packed once each; null ids are packed like others; an empty
@@ -47,48 +47,102 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def improve(source: list[int], target: list[int], lengths: list[int], size: int) -> bool:
-    """Make the fuller target still fuller by one move or exchange with the source."""
-    free = size - sum(lengths[i] for i in target)
-    ours = sorted(source, key=lambda i: -lengths[i])
-    fits = next((i for i in ours if lengths[i] <= free), None)
-    if fits is not None:
-        source.remove(fits)
-        target.append(fits)
-        return True
-    theirs = sorted(target, key=lambda i: lengths[i])
-    singles = [((i,), lengths[i]) for i in theirs]
-    doubles = [((i, j), lengths[i] + lengths[j]) for n, i in enumerate(theirs) for j in theirs[n + 1:]]
-    for give in ours:
-        for back, total in singles + doubles:
-            if total < lengths[give] <= total + free:
-                source.remove(give)
-                source.extend(back)
-                target[:] = [i for i in target if i not in back] + [give]
-                return True
-    return False
+class Sequences:
+    """Sequences being packed, with their pieces by length and the room that each has left.
 
+    A sequence holds few distinct lengths (their sum is at most its size), so a fitting
+    piece or pair is looked up, however many short pieces there are.
+    """
 
-def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """Drain the emptiest bins into the others that have room, until nothing improves."""
-    def fill(items: list[int]) -> int:
-        return sum(lengths[i] for i in items)
-
-    full = [b for b in bins if fill(b) == size]
-    loose = sorted((b for b in bins if fill(b) < size), key=fill)
-    settled = []
-    while loose:
-        source, changed = loose.pop(0), True
-        while source and changed:
-            changed = False
-            for target in reversed(loose):
-                while source and fill(target) < size and improve(source, target, lengths, size):
+    def __init__(self, bins: list[list[int]], lengths: list[int], size: int):
+        self.lengths, self.size = lengths, size
+        self.held: list[dict[int, list[int]]] = [{} for _ in bins]
+        self.fill = [0] * len(bins)
+        for n, pieces in enumerate(bins):
+            for piece in pieces:
+                self.put(piece, n)
+        self.room = sorted((size - fill, n) for n, fill in enumerate(self.fill) if fill < size)
+
+    def put(self, piece: int, sequence: int) -> None:
+        self.held[sequence].setdefault(self.lengths[piece], []).append(piece)
+        self.fill[sequence] += self.lengths[piece]
+
+    def take(self, length: int, sequence: int) -> int:
+        same = self.held[sequence][length]
+        piece = same.pop()
+        if not same:
+            del self.held[sequence][length]
+        self.fill[sequence] -= length
+        return piece
+
+    def swap(self, source: int, length: int, target: int, back: tuple[int, ...]) -> None:
+        """Give the target a piece of the source, for pieces of the given lengths."""
+        del self.room[bisect_left(self.room, (self.size - self.fill[target], target))]
+        returned = [self.take(n, target) for n in back]
+        self.put(self.take(length, source), target)
+        for piece in returned:
+            self.put(piece, source)
+        if self.fill[target] < self.size:
+            insort(self.room, (self.size - self.fill[target], target))
+
+    def exchange(self, length: int, target: int) -> tuple[int, ...] | None:
+        """One or two lengths in the target that a longer piece can replace, leaving the least room."""
+        least, best = length - (self.size - self.fill[target]), None
+        inside = sorted(self.held[target])
+        at = bisect_left(inside, least)
+        if at < len(inside) and inside[at] < length:
+            best = (inside[at],)
+        for n, first in enumerate(inside):
+            at = bisect_left(inside, max(least - first, first), n)
+            if at < len(inside) and inside[at] == first and len(self.held[target][first]) < 2:
+                at += 1
+            if at < len(inside) and first + inside[at] < (sum(best) if best else length):
+                best = (first, inside[at])
+        return best
+
+    def drain(self, source: int) -> bool:
+        """Hand the source's pieces to fuller sequences, longest first, by moves and exchanges, while any is possible.
+
+        Returns whether anything changed.
+        """
+        del self.room[bisect_left(self.room, (self.size - self.fill[source], source))]
+        stuck: set[int] = set()
+        changed = False
+        while lengths := self.held[source].keys() - stuck:
+            length = max(lengths)
+            at = bisect_left(self.room, (length, -1))
+            if at < len(self.room) and self.fill[self.room[at][1]] + length > self.fill[source]:  # the fullest that takes it
+                self.swap(source, length, self.room[at][1], ())
+                changed = True
+                continue
+            for _, target in reversed(self.room):
+                if self.fill[target] >= self.fill[source] and (back := self.exchange(length, target)):
+                    self.swap(source, length, target, back)
                     changed = True
-        if source:
-            settled.append(source)
-        full += [b for b in loose if fill(b) == size]
-        loose = sorted((b for b in loose if fill(b) < size), key=fill)
-    return full + settled
+                    break
+            else:
+                stuck.add(length)
+        if self.fill[source]:
+            insort(self.room, (self.size - self.fill[source], source))
+        return changed
+
+
+def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
+    """The same pieces in fewer sequences: the emptiest one is drained into the others, again and again.
+
+    Every move or exchange makes a fuller sequence fuller, so the sum of squared fills rises. A
+    sequence that keeps something waits until the next one has been tried. The search ends when
+    that one can hand over nothing, or when less room is left than a sequence takes, so that
+    none can vanish any more.
+    """
+    packed = Sequences(bins, lengths, size)
+    waiting = None
+    while sum(room for room, _ in packed.room) >= size:
+        source = next((n for _, n in reversed(packed.room) if n != waiting), None)
+        if source is None or not packed.drain(source):
+            break
+        waiting = source if packed.fill[source] else None
+    return [[piece for same in held.values() for piece in same] for held in packed.held if held]
 
 
 def pieces(docs: DataFrame, id: str, text: str, tokenizer: str, end_token: int, size: int, remembered: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import random
+import time
 import zlib
 
 import numpy as np
@@ -66,6 +67,23 @@ def test_local_search_empties_bins_and_keeps_items():
     assert sorted(i for b in bins for i in b) == list(range(400)) and max(sum(lengths[i] for i in b) for b in bins) <= 4096
 
 
+def test_exchanges_empty_loosely_filled_sequences():
+    rng = random.Random(5)
+    lengths = [min(int(rng.expovariate(1 / 700)) + 1, 4096) for _ in range(3000)]
+    loose = [[n, n + 1] if lengths[n] + lengths[n + 1] <= 4096 else [n] for n in range(0, 3000, 2)]
+    loose += [[n + 1] for n in range(0, 3000, 2) if lengths[n] + lengths[n + 1] > 4096]
+    packed = packing.local_search(loose, lengths, 4096)
+    assert sorted(i for b in packed for i in b) == list(range(3000)) and max(sum(lengths[i] for i in b) for b in packed) <= 4096
+    assert len(packed) <= 1.01 * sum(lengths) / 4096 + 1 < len(loose) / 2
+
+
+def test_very_many_short_pieces_take_no_time():
+    start = time.process_time()
+    lengths = [3] * packing.GROUP_PIECES
+    assert len(packing.local_search(packing.best_fit(lengths, 4096), lengths, 4096)) == 7  # 1365 fit into each
+    assert time.process_time() - start < 1
+
+
 def test_packing(spark):
     docs = documents(spark)
     rows = packing.pack(docs).collect()

@@ -172,3 +172,32 @@ def read_course_completion(spark, base, core: star.Core) -> DataFrame:
     viewed = read_appended(spark, _paths(base, "viewed_lessons")[0])
     return marts.course_completion_rate(core.fact_enrollments, core.dim_user, core.dim_course,
                                         core.dim_lesson, viewed)
+
+
+# --- study sessions -------------------------------------------------------------
+
+def start_viewing_sessions(spark, landing, base, gap="30 minutes", max_files_per_trigger=None, processing_time=None):
+    """Group each user's views into sessions: views at most ``gap`` apart belong together.
+
+    A late view lengthens its session or joins two, which then count as one.
+    """
+    data, ckpt = _paths(base, "viewing_sessions")
+    views = landing_stream(spark, landing, "lesson_views", max_files_per_trigger)
+    return [run(publish_snapshots(viewing_sessions(views, gap), data, ckpt), processing_time)]
+
+
+def viewing_sessions(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """(user_id, session_start, session_end, views, lessons) of streamed or stored views.
+
+    Views without a user or time are ignored; unknown users and lessons count.
+    """
+    # Windows that touch are joined, so views exactly one gap apart share a session.
+    timed = views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL")
+    sessions = timed.groupBy("user_id", F.session_window("viewed_at", gap).alias("_session"))
+    return sessions.agg(F.min("viewed_at").alias("session_start"), F.max("viewed_at").alias("session_end"), F.count(F.lit(1)).alias("views"),
+                        F.size(F.collect_set("lesson_id")).cast("long").alias("lessons")).drop("_session")
+
+
+def read_viewing_sessions(spark, base) -> DataFrame:
+    return read_snapshot(spark, _paths(base, "viewing_sessions")[0],
+                         "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, views bigint, lessons bigint")

@@ -32,7 +32,7 @@ def data_dir() -> str:
     return root
 
 
-SOURCE_NAMES = ("users", "courses", "lessons", "enrollments", "lesson_views")
+SOURCE_NAMES = ("users", "courses", "lessons", "enrollments", "lesson_views", "signups")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:

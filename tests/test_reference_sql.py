@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from campusflow.operators import marts, quality, reports, star
+from campusflow.operators import concurrency, mart_history, marts, quality, reminders, reports, star
 from tests.conftest import duckdb_rows, normalized
 
 CASES = [
@@ -23,6 +23,9 @@ CASES = [
     ("core_cast_validation", quality.core_cast_validation_at, quality.CORE_CAST_VALIDATION_SQL),
     ("catalog_orphans", quality.catalog_orphans_at, quality.CATALOG_ORPHANS_SQL),
     ("duplicate_enrollments", quality.duplicate_enrollments_at, quality.DUPLICATE_ENROLLMENTS_SQL),
+    ("peak_concurrent_views", concurrency.peak_concurrent_views_at, concurrency.PEAK_CONCURRENT_VIEWS_SQL),
+    ("study_reminders", reminders.study_reminders_at, reminders.STUDY_REMINDERS_SQL),
+    ("marts_history", mart_history.marts_history_at, mart_history.MARTS_HISTORY_SQL),
 ] + [(name, fn, sql) for name, (fn, sql) in reports.REPORTS_WITH_SQL.items()]
 
 

@@ -26,7 +26,7 @@ def test_views_open_over_midnight_count_on_the_next_day(spark):
         (dt.date(2025, 1, 1), 3, 3, ts("2025-01-01 23:59:59.999999")),  # the view of 23:00 ends at midnight
         (dt.date(2025, 1, 2), 1, 2, ts("2025-01-02 00:00:00")),
         (dt.date(2025, 1, 4), 1, 1, ts("2025-01-04 10:00:00")),
-        (dt.date(2025, 1, 6), 1, 1, ts("2025-01-06 10:00:00"))]  # opens as the one of two days closes
+        (dt.date(2025, 1, 6), 1, 1, ts("2025-01-06 00:00:00"))]  # the one of two days closes as the next opens
     assert peak_concurrent_views(table.limit(0), lessons).count() == 0
 
 

@@ -16,9 +16,8 @@ Sinks:
   so a batch that failed half-way is never read, and a replayed batch simply
   rewrites its own snapshot.
 
-Stateful operators keep their state in the checkpoint; on a cluster, set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
-large state lives off-heap.
+Stateful operators keep their state in the checkpoint. It has no upper bound, so
+streams keep it on disk (``STATE_CONF``) unless the session names another store.
 """
 
 from __future__ import annotations
@@ -29,9 +28,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from campusflow.schemas import SOURCE_DDL
 
+#: Settings of new streams, applied only where the session has no value of its own.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def landing_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of source ``table`` arriving as Parquet files in ``landing``."""
+    for key, value in STATE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     reader = spark.readStream.schema(SOURCE_DDL[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

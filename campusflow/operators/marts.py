@@ -43,14 +43,16 @@ def lesson_popularity_summary(lesson_dim: DataFrame, course_dim: DataFrame, view
 
     Plan: aggregate the view fact by lesson first (map-side partial
     aggregation, so a hot lesson costs one row per task), group the small
-    lesson-course pairing, then join the two small results.
+    lesson-course pairing, then join the small results. Viewers are counted
+    apart from the totals: only bare (lesson, user) pairs cross the network.
     """
-    per_lesson = (view_fact.where(F.col("lesson_id").isNotNull())
-                  .groupBy("lesson_id")
-                  .agg(F.count(F.lit(1)).alias("views"),
-                       F.count_distinct("user_id").alias("viewers"),
-                       F.min("viewed_at").alias("first_view"),
-                       F.max("viewed_at").alias("last_view")))
+    seen = view_fact.where(F.col("lesson_id").isNotNull())
+    totals = seen.groupBy("lesson_id").agg(F.count(F.lit(1)).alias("views"),
+                                           F.min("viewed_at").alias("first_view"),
+                                           F.max("viewed_at").alias("last_view"))
+    viewers = (seen.where(F.col("user_id").isNotNull()).select("lesson_id", "user_id").distinct()
+               .groupBy("lesson_id").agg(F.count(F.lit(1)).alias("viewers")))
+    per_lesson = totals.join(viewers, "lesson_id", "left")
     lessons = lesson_dim.select("lesson_id", "course_id", F.col("title").alias("lesson_title")).alias("l")
     courses = course_dim.select("course_id", F.col("title").alias("course_title")).alias("c")
     pairs = (lessons.join(courses, F.col("l.course_id") == F.col("c.course_id"), "left")

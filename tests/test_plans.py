@@ -3,7 +3,10 @@ join for inactive users, pushed-down filters and pruned columns."""
 
 from __future__ import annotations
 
+import re
+
 from campusflow.operators import approx, marts, prediction, quality, reports, star
+from tests.golden import golden_sources
 
 
 def _plan(df) -> str:
@@ -51,3 +54,10 @@ def test_catalog_broadcast_is_size_checked(spark, data_dir):
         assert "BroadcastHashJoin" not in _plan(star.fact_lesson_views(views, lessons, broadcast_max_rows=10))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_lesson_popularity_shuffles_bare_pairs(spark):
+    core = star.build_core(golden_sources(spark))
+    plan = marts.lesson_popularity_summary(core.dim_lesson, core.dim_course, core.fact_lesson_views)
+    by_pair = re.findall(r"HashAggregate\(keys=\[lesson_id#\d+, user_id#\d+\], functions=\[(.*?)\]", _plan(plan))
+    assert by_pair and not any(by_pair)

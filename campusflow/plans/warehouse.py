@@ -40,6 +40,8 @@ from campusflow.session import new_work_dir
 LAYERS = ("staging", "core", "mart")
 #: Files of a table that is stored by a key, unless the caller says otherwise.
 DEFAULT_BUCKETS = 32
+#: Facts are rewritten whole by many jobs, so they are stored small.
+COMPRESSION = "zstd"
 
 
 def batches_of(physical: str) -> str:
@@ -136,10 +138,10 @@ class Warehouse:
         target = self.qualified(layer, physical)
         if distribute_by:
             n = buckets or DEFAULT_BUCKETS
-            (df.repartition(n, distribute_by).write.format("parquet").mode("errorifexists")
-             .bucketBy(n, distribute_by).saveAsTable(target))
+            (df.repartition(n, distribute_by).write.format("parquet").option("compression", COMPRESSION)
+             .mode("errorifexists").bucketBy(n, distribute_by).saveAsTable(target))
         else:
-            df.write.format("parquet").mode("errorifexists").saveAsTable(target)
+            df.write.format("parquet").option("compression", COMPRESSION).mode("errorifexists").saveAsTable(target)
         self._made_here.add(f"{layer}.{physical}")
         if previous and (last := self._last_batches(layer, previous)):
             # The new version holds the rows of all batches so far; the streams' places stay known.
@@ -191,7 +193,7 @@ class Warehouse:
 
     def _add_batch(self, layer: str, physical: str, stream: str, batch: int, rows: DataFrame) -> None:
         folder = f"{self.location}/{layer}/{batches_of(physical)}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.option("compression", COMPRESSION).parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, batches_of(physical))} ADD PARTITION "
                        f"(`_stream`='{stream}', `_batch`={batch}) LOCATION '{folder}'")
 

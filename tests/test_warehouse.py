@@ -32,6 +32,16 @@ def test_replace_is_atomic(spark, wh):
     assert wh.read("mart", "t").columns == ["k", "w"]
 
 
+def test_tables_are_stored_small(spark, wh):
+    rows = spark.createDataFrame([(1, "a")], "k int, v string")
+    wh.replace("core", "t", rows)
+    wh.append("core", "t", rows)
+    wh.append_batch("core", "t", rows, "arriving", 0)
+    wh.replace("mart", "t", rows, distribute_by="k", buckets=2)
+    files = wh.read("core", "t").inputFiles() + wh.read("mart", "t").inputFiles()
+    assert len(files) >= 4 and all(".zstd." in file for file in files)
+
+
 def test_append_and_reload_match_by_name(spark, wh):
     wh.replace("staging", "t", spark.createDataFrame([], "b string, a bigint, extra string"))
     wh.append("staging", "t", spark.createDataFrame([(1, "x")], "a bigint, b string"))

@@ -7,40 +7,30 @@ days older than rows already seen) are never dropped.
 
 Sinks:
 
-- append streams (ingest, deduplication) use Spark's file sink, which records
+- append streams (ingest) use Spark's file sink, which records
   each committed micro-batch in its ``_spark_metadata`` log; together with the
   checkpoint this gives exactly-once output across stops and restarts.
-- continuously updated aggregates run in complete mode and publish each
-  micro-batch's result as a snapshot folder ``batch_id=<n>``, then record the
-  batch in a small commit table. Readers take the newest committed snapshot,
-  so a batch that failed half-way is never read, and a replayed batch simply
-  rewrites its own snapshot.
-
-Stateful operators keep their state in the checkpoint. It has no upper bound, so
-streams keep it on disk (``STATE_CONF``) unless the session names another store.
+- deduplication and continuously updated reports store what they know in Parquet
+  tables of their own (``BatchTables``): a micro-batch is compared or merged with what
+  earlier ones stored in ordinary joins and groupings, so the cost follows the number of
+  rows and not the number of shuffle partitions, and nothing is held in memory. A batch
+  counts once it stands in a small commit table. One that failed half-way is never
+  read, and a replayed batch writes its own folders anew, or nothing if it was committed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from campusflow.schemas import SOURCE_DDL
 
-#: Settings of new streams, applied only where the session has no value of its own.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def landing_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of source ``table`` arriving as Parquet files in ``landing``."""
-    for key, value in STATE_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
     reader = spark.readStream.schema(SOURCE_DDL[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -71,28 +61,63 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _publish_snapshot(path: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/snapshots/batch_id={batch_id}")
-        (batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
-         .write.mode("append").parquet(f"{path}/commits"))
-    return publish
+class BatchTables:
+    """Tables under ``path`` that a stream writes, one folder for each micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def committed(self) -> list[int]:
+        """The numbers of the committed micro-batches, ascending."""
+        try:
+            rows = self.spark.read.schema("batch_id long").parquet(f"{self.path}/commits").distinct().collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return []
+        return sorted(row.batch_id for row in rows)
+
+    def read(self, table: str, schema: str, batches: list[int] | None = None) -> DataFrame:
+        """The rows that the given micro-batches (default: all committed ones) wrote to a table."""
+        batches = self.committed() if batches is None else batches
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{table}/batch_id={n}" for n in batches))
+
+    def latest(self, table: str, schema: str) -> DataFrame:
+        """The rows of the newest committed micro-batch (none before the first)."""
+        return self.read(table, schema, self.committed()[-1:])
+
+    def write(self, table: str, batch: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{table}/batch_id={batch}")
+
+    def writer(self, stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Call ``store(rows, number)`` for every micro-batch that isn't committed yet, then commit it."""
+        def each(rows: DataFrame, number: int) -> None:
+            if number in self.committed():
+                return
+            store(rows, number)
+            self.spark.range(number, number + 1, 1, 1).toDF("batch_id").write.mode("append").parquet(f"{self.path}/commits")
+
+        return stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+
+
+def not_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``seen`` doesn't hold; NULLs are equal to NULLs.
+
+    One grouping by all columns, so frequent values of one column are spread.
+    """
+    both = seen.withColumn("_seen", F.lit(True)).unionByName(rows.withColumn("_seen", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
 
 
-def publish_snapshots(aggregate: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Complete-mode aggregate published as committed snapshots under ``path``."""
-    return (aggregate.writeStream.outputMode("complete").foreachBatch(_publish_snapshot(path))
-            .option("checkpointLocation", checkpoint))
+def append_distinct(stream: DataFrame, path: str, checkpoint: str, schema: str) -> DataStreamWriter:
+    """Append each distinct row of a stream once, however late a repeat arrives."""
+    tables = BatchTables(stream.sparkSession, path)
+    return tables.writer(stream, checkpoint, lambda rows, number: tables.write(
+        "rows", number, not_seen(rows, tables.read("rows", schema))))
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest committed snapshot under ``path`` (empty before the first batch)."""
-    try:
-        latest = spark.read.parquet(f"{path}/commits").agg(F.max("batch_id")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        latest = None
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/snapshots/batch_id={latest}")
+def read_distinct(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``append_distinct`` has committed."""
+    return BatchTables(spark, path).read("rows", schema)

@@ -10,20 +10,26 @@ Each ``start_*`` function starts the streaming queries (by default processing
 what has landed, then stopping) and each ``read_*`` function returns the
 current result.
 
-Distinct counts are kept exactly: the stream first drops repeated
-(key, user) pairs with a stateful deduplication, whose state is spread over
-the cluster by the pair's hash (a hot lesson does not land on one task), then
-counts the survivors per key.
+Distinct counts are kept exactly: every (key, user) pair is stored once, when it
+first arrives, and adds one to its key's viewers. Pairs are compared by all their
+columns, so a hot lesson does not land on one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.operators import marts, star
-from campusflow.streaming.io import (append_to_files, landing_stream, publish_snapshots, read_appended,
-                                     read_snapshot, run)
+from campusflow.schemas import SOURCE_DDL
+from campusflow.streaming.io import (BatchTables, append_distinct, append_to_files, landing_stream, not_seen,
+                                     read_appended, read_distinct, run)
+
+
+VIEWERS = "user_id int"
+VIEWED_LESSONS = "user_id int, course_id int, lesson_id int"
+SESSIONS = ("user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, views bigint, "
+            "lesson_ids array<bigint>")
 
 
 def _paths(base: str, name: str) -> tuple[str, str]:
@@ -67,50 +73,55 @@ def start_view_dedup(spark, landing, base, max_files_per_trigger=None, processin
     """Emit each distinct raw view once (all three columns equal, NULLs equal),
     however late a repeat arrives."""
     data, ckpt = _paths(base, "distinct_views")
-    stream = landing_stream(spark, landing, "lesson_views", max_files_per_trigger).dropDuplicates()
-    return [run(append_to_files(stream, data, ckpt), processing_time)]
+    stream = landing_stream(spark, landing, "lesson_views", max_files_per_trigger)
+    return [run(append_distinct(stream, data, ckpt, SOURCE_DDL["lesson_views"]), processing_time)]
 
 
 def read_view_dedup(spark, base) -> DataFrame:
-    return read_appended(spark, _paths(base, "distinct_views")[0])
+    return read_distinct(spark, _paths(base, "distinct_views")[0], SOURCE_DDL["lesson_views"])
 
 
 # --- continuously updated aggregates ------------------------------------------
 
-def _start_counts(stream: DataFrame, key: F.Column, base: str, name: str,
-                  processing_time: str | None, with_times: bool):
-    """Two complete-mode queries per key: row totals, and distinct users
-    (deduplicated (key, user) pairs, then counted)."""
-    keyed = stream.select(key.alias("key"), "user_id", "viewed_at")
-    aggs = [F.count(F.lit(1)).alias("views")]
-    if with_times:
-        aggs += [F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view")]
-    totals = keyed.groupBy("key").agg(*aggs)
-    viewers = (keyed.where(F.col("user_id").isNotNull()).select("key", "user_id")
-               .dropDuplicates(["key", "user_id"]).groupBy("key").agg(F.count(F.lit(1)).alias("viewers")))
-    t_data, t_ckpt = _paths(base, f"{name}_totals")
-    v_data, v_ckpt = _paths(base, f"{name}_viewers")
-    return [run(publish_snapshots(totals, t_data, t_ckpt), processing_time),
-            run(publish_snapshots(viewers, v_data, v_ckpt), processing_time)]
-
-
-def _read_counts(spark, base, name, key_type: str, with_times: bool) -> DataFrame:
-    totals_schema = f"key {key_type}, views bigint" + (
-        ", first_view timestamp_ntz, last_view timestamp_ntz" if with_times else "")
-    totals = read_snapshot(spark, _paths(base, f"{name}_totals")[0], totals_schema)
-    viewers = read_snapshot(spark, _paths(base, f"{name}_viewers")[0], f"key {key_type}, viewers bigint")
-    return (totals.join(viewers, "key", "left")
-            .withColumn("viewers", F.coalesce("viewers", F.lit(0).cast("long"))))
+def _counts_schema(key_type: str) -> str:
+    return f"key {key_type}, views bigint, viewers bigint, first_view timestamp_ntz, last_view timestamp_ntz"
+
+
+def _start_counts(stream: DataFrame, key: F.Column, key_type: str, base: str, name: str, processing_time: str | None):
+    """Per key: rows, distinct users, first and last time, published anew after each micro-batch."""
+    data, ckpt = _paths(base, name)
+    tables = BatchTables(stream.sparkSession, data)
+    keyed = stream.select(key.alias("key"), F.col("user_id").cast("long").alias("user_id"), "viewed_at")
+
+    def update(rows: DataFrame, number: int) -> None:
+        pairs = f"key {key_type}, user_id bigint"
+        arrived = rows.where(F.col("user_id").isNotNull()).select("key", "user_id")
+        tables.write("pairs", number, not_seen(arrived, tables.read("pairs", pairs)))
+        none, no_time = F.lit(0).cast("long"), F.lit(None).cast("timestamp_ntz")
+        viewers = (tables.read("pairs", pairs, [number]).groupBy("key").agg(F.count(F.lit(1)).alias("viewers"))
+                   .select("key", none.alias("views"), "viewers", no_time.alias("first_view"), no_time.alias("last_view")))
+        views = rows.groupBy("key").agg(F.count(F.lit(1)).alias("views"), none.alias("viewers"),
+                                        F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view"))
+        counts = tables.latest("counts", _counts_schema(key_type)).unionByName(viewers).unionByName(views)
+        tables.write("counts", number, counts.groupBy("key").agg(
+            F.sum("views").alias("views"), F.sum("viewers").alias("viewers"),
+            F.min("first_view").alias("first_view"), F.max("last_view").alias("last_view")))
+
+    return [run(tables.writer(keyed, ckpt, update), processing_time)]
+
+
+def _read_counts(spark, base, name, key_type: str) -> DataFrame:
+    return BatchTables(spark, _paths(base, name)[0]).latest("counts", _counts_schema(key_type))
 
 
 def start_lesson_popularity(spark, landing, lesson_dim, base, max_files_per_trigger=None, processing_time=None):
     """Per lesson: views, distinct viewers, first and last view, kept current."""
     stream = conformed_views(spark, landing, lesson_dim, max_files_per_trigger)
-    return _start_counts(stream, F.col("lesson_id"), base, "lesson_popularity", processing_time, True)
+    return _start_counts(stream, F.col("lesson_id"), "int", base, "lesson_popularity", processing_time)
 
 
 def read_lesson_popularity(spark, base) -> DataFrame:
-    return (_read_counts(spark, base, "lesson_popularity", "int", True)
+    return (_read_counts(spark, base, "lesson_popularity", "int")
             .select(F.col("key").alias("lesson_id"), "views", F.col("viewers").alias("unique_users"),
                     "first_view", "last_view"))
 
@@ -121,11 +132,11 @@ def start_views_per_hour(spark, landing, base, max_files_per_trigger=None, proce
     stream = landing_stream(spark, landing, "lesson_views", max_files_per_trigger).where(
         F.col("viewed_at").isNotNull())
     hour = F.window("viewed_at", "1 hour").start
-    return _start_counts(stream, hour, base, "views_per_hour", processing_time, False)
+    return _start_counts(stream, hour, "timestamp_ntz", base, "views_per_hour", processing_time)
 
 
 def read_views_per_hour(spark, base) -> DataFrame:
-    return (_read_counts(spark, base, "views_per_hour", "timestamp_ntz", False)
+    return (_read_counts(spark, base, "views_per_hour", "timestamp_ntz")
             .select(F.col("key").alias("window_start"), "views", "viewers"))
 
 
@@ -133,11 +144,11 @@ def start_daily_viewers(spark, landing, base, max_files_per_trigger=None, proces
     """Raw views and distinct viewers per calendar day, kept current."""
     stream = landing_stream(spark, landing, "lesson_views", max_files_per_trigger).where(
         F.col("viewed_at").isNotNull())
-    return _start_counts(stream, F.to_date("viewed_at"), base, "daily_viewers", processing_time, False)
+    return _start_counts(stream, F.to_date("viewed_at"), "date", base, "daily_viewers", processing_time)
 
 
 def read_daily_viewers(spark, base) -> DataFrame:
-    return (_read_counts(spark, base, "daily_viewers", "date", False)
+    return (_read_counts(spark, base, "daily_viewers", "date")
             .select(F.col("key").alias("view_date"), "viewers", "views"))
 
 
@@ -147,14 +158,14 @@ def start_inactive_users(spark, landing, lesson_dim, base, max_files_per_trigger
     """Record each viewing user once, as their first conformed view arrives."""
     data, ckpt = _paths(base, "viewers")
     stream = (conformed_views(spark, landing, lesson_dim, max_files_per_trigger)
-              .where(F.col("user_id").isNotNull()).select("user_id").dropDuplicates(["user_id"]))
-    return [run(append_to_files(stream, data, ckpt), processing_time)]
+              .where(F.col("user_id").isNotNull()).select("user_id"))
+    return [run(append_distinct(stream, data, ckpt, VIEWERS), processing_time)]
 
 
 def read_inactive_users(spark, base, user_dim: DataFrame, enrollment_fact: DataFrame) -> DataFrame:
     """The inactive users report with the viewers seen so far: a user leaves it
     as soon as the micro-batch holding their first view commits."""
-    viewers = read_appended(spark, _paths(base, "viewers")[0])
+    viewers = read_distinct(spark, _paths(base, "viewers")[0], VIEWERS)
     return marts.inactive_users_summary(user_dim, viewers, enrollment_fact)
 
 
@@ -163,13 +174,13 @@ def start_course_completion(spark, landing, lesson_dim, base, max_files_per_trig
     data, ckpt = _paths(base, "viewed_lessons")
     stream = (conformed_views(spark, landing, lesson_dim, max_files_per_trigger)
               .where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull())
-              .select("user_id", "course_id", "lesson_id").dropDuplicates())
-    return [run(append_to_files(stream, data, ckpt), processing_time)]
+              .select("user_id", "course_id", "lesson_id"))
+    return [run(append_distinct(stream, data, ckpt, VIEWED_LESSONS), processing_time)]
 
 
 def read_course_completion(spark, base, core: star.Core) -> DataFrame:
     """Course completion over the static core and the lessons viewed so far."""
-    viewed = read_appended(spark, _paths(base, "viewed_lessons")[0])
+    viewed = read_distinct(spark, _paths(base, "viewed_lessons")[0], VIEWED_LESSONS)
     return marts.course_completion_rate(core.fact_enrollments, core.dim_user, core.dim_course,
                                         core.dim_lesson, viewed)
 
@@ -183,21 +194,51 @@ def start_viewing_sessions(spark, landing, base, gap="30 minutes", max_files_per
     """
     data, ckpt = _paths(base, "viewing_sessions")
     views = landing_stream(spark, landing, "lesson_views", max_files_per_trigger)
-    return [run(publish_snapshots(viewing_sessions(views, gap), data, ckpt), processing_time)]
+    tables = BatchTables(spark, data)
+
+    def update(rows: DataFrame, number: int) -> None:
+        known, arrived = tables.latest("sessions", SESSIONS), _single_views(rows)
+        # Sessions that ended more than a gap before the earliest new view stay as they are.
+        earliest = arrived.agg(F.min("session_start").cast("string")).first()[0]
+        ended = F.lit(True) if earliest is None else (
+            F.col("session_end") + F.expr(f"INTERVAL {gap}") < F.lit(earliest).cast("timestamp_ntz"))
+        tables.write("sessions", number, known.where(ended).unionByName(
+            _joined_sessions(known.where(~ended).unionByName(arrived), gap)))
+
+    return [run(tables.writer(views, ckpt, update), processing_time)]
+
+
+def _single_views(views: DataFrame) -> DataFrame:
+    """Every view with a user and time as a session of its own."""
+    return views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL").select(
+        "user_id", F.col("viewed_at").alias("session_start"), F.col("viewed_at").alias("session_end"),
+        F.lit(1).cast("long").alias("views"), F.array_compact(F.array("lesson_id")).alias("lesson_ids"))
+
+
+def _joined_sessions(sessions: DataFrame, gap: str) -> DataFrame:
+    """Join those sessions of a user that are at most ``gap`` apart."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("session_start") > reached + F.expr(f"INTERVAL {gap}"), F.lit(True))
+    numbered = sessions.withColumn("_begins", begins.cast("int")).withColumn(
+        "_number", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("user_id", "_number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("views").alias("views"), F.array_distinct(F.flatten(F.collect_list("lesson_ids"))).alias("lesson_ids"),
+    ).drop("_number")
+
+
+def _with_lesson_counts(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("lessons", F.size("lesson_ids").cast("long")).drop("lesson_ids")
 
 
 def viewing_sessions(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """(user_id, session_start, session_end, views, lessons) of streamed or stored views.
+    """(user_id, session_start, session_end, views, lessons) of stored views.
 
     Views without a user or time are ignored; unknown users and lessons count.
     """
-    # Windows that touch are joined, so views exactly one gap apart share a session.
-    timed = views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL")
-    sessions = timed.groupBy("user_id", F.session_window("viewed_at", gap).alias("_session"))
-    return sessions.agg(F.min("viewed_at").alias("session_start"), F.max("viewed_at").alias("session_end"), F.count(F.lit(1)).alias("views"),
-                        F.size(F.collect_set("lesson_id")).cast("long").alias("lessons")).drop("_session")
+    return _with_lesson_counts(_joined_sessions(_single_views(views), gap))
 
 
 def read_viewing_sessions(spark, base) -> DataFrame:
-    return read_snapshot(spark, _paths(base, "viewing_sessions")[0],
-                         "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, views bigint, lessons bigint")
+    return _with_lesson_counts(BatchTables(spark, _paths(base, "viewing_sessions")[0]).latest("sessions", SESSIONS))

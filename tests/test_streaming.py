@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from glob import glob
 
 from pyspark.sql import functions as F
 
 from campusflow.operators import marts, reports, star
 from campusflow.session import new_work_dir
 from campusflow.streaming import jobs
+from campusflow.streaming.io import BatchTables, landing_stream, run
 from tests.golden import DDL, LESSON_VIEWS, golden_sources
 
 
@@ -70,3 +72,33 @@ def test_enrollment_ingest(spark):
     jobs.start_enrollment_ingest(spark, landing + "/*", base)
     got = sorted(map(tuple, jobs.read_enrollment_ingest(spark, base).collect()), key=str)
     assert got == sorted(map(tuple, star.fact_enrollments(src).collect()), key=str)
+
+
+def _views_in_two_runs(spark, start):
+    """Run a stream over the first and then the other views; the work folder, in which no state per partition was kept."""
+    base = new_work_dir(spark, "stream-test")
+    for rows in (LESSON_VIEWS[:6], LESSON_VIEWS[6:] + LESSON_VIEWS[:1]):
+        _land(spark, f"{base}/landing", rows)
+        start(f"{base}/landing", base)
+    # State has a fixed cost for every shuffle partition and micro-batch, however few rows there are.
+    assert glob(f"{base.removeprefix('file:')}/*/checkpoint/offsets/1")
+    assert not glob(f"{base.removeprefix('file:')}/*/checkpoint/state")
+    return base
+
+
+def test_daily_viewers_cost_follows_rows(spark):
+    base = _views_in_two_runs(spark, lambda landing, b: jobs.start_daily_viewers(spark, landing, b))
+    everything = spark.createDataFrame(LESSON_VIEWS + LESSON_VIEWS[:1], DDL["lesson_views"])
+    expected = sorted((r.view_date, r.viewers, r.views) for r in reports.daily_lesson_views(everything).collect())
+    assert sorted(map(tuple, jobs.read_daily_viewers(spark, base).collect())) == expected
+
+
+def test_replayed_batch_counts_once(spark):
+    tables = BatchTables(spark, new_work_dir(spark, "stream-test"))
+    landing = new_work_dir(spark, "stream-test")
+    _land(spark, landing, LESSON_VIEWS)
+    for checkpoint in ("a", "b"):  # an empty checkpoint starts again with batch 0
+        run(tables.writer(landing_stream(spark, landing, "lesson_views"), f"{tables.path}/{checkpoint}",
+                          lambda rows, number: tables.write("rows", number, rows)))
+    assert tables.committed() == [0]
+    assert tables.read("rows", DDL["lesson_views"]).count() == len(LESSON_VIEWS)

@@ -102,3 +102,11 @@ def test_replayed_batch_counts_once(spark):
                           lambda rows, number: tables.write("rows", number, rows)))
     assert tables.committed() == [0]
     assert tables.read("rows", DDL["lesson_views"]).count() == len(LESSON_VIEWS)
+
+def test_lesson_popularity_cost_follows_rows(spark):
+    lessons = star.build_core(golden_sources(spark)).dim_lesson
+    base = _views_in_two_runs(spark, lambda landing, b: jobs.start_lesson_popularity(spark, landing, lessons, b))
+    popularity = {r.lesson_id: (r.views, r.unique_users) for r in jobs.read_lesson_popularity(spark, base).collect()}
+    fact = star.fact_lesson_views(spark.createDataFrame(LESSON_VIEWS + LESSON_VIEWS[:1], DDL["lesson_views"]), lessons)
+    counts = fact.groupBy("lesson_id").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("users"))
+    assert popularity == {r.lesson_id: (r.views, r.users) for r in counts.collect()}

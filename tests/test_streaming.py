@@ -110,3 +110,9 @@ def test_lesson_popularity_cost_follows_rows(spark):
     fact = star.fact_lesson_views(spark.createDataFrame(LESSON_VIEWS + LESSON_VIEWS[:1], DDL["lesson_views"]), lessons)
     counts = fact.groupBy("lesson_id").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("users"))
     assert popularity == {r.lesson_id: (r.views, r.users) for r in counts.collect()}
+
+
+def test_views_per_hour_cost_follows_rows(spark):
+    base = _views_in_two_runs(spark, lambda landing, b: jobs.start_views_per_hour(spark, landing, b))
+    timed = [view for view in LESSON_VIEWS + LESSON_VIEWS[:1] if view[2]]
+    assert sum(r.views for r in jobs.read_views_per_hour(spark, base).collect()) == len(timed)

@@ -116,3 +116,8 @@ def test_views_per_hour_cost_follows_rows(spark):
     base = _views_in_two_runs(spark, lambda landing, b: jobs.start_views_per_hour(spark, landing, b))
     timed = [view for view in LESSON_VIEWS + LESSON_VIEWS[:1] if view[2]]
     assert sum(r.views for r in jobs.read_views_per_hour(spark, base).collect()) == len(timed)
+
+
+def test_distinct_views_cost_follows_rows(spark):
+    base = _views_in_two_runs(spark, lambda landing, b: jobs.start_view_dedup(spark, landing, b))
+    assert sorted(map(tuple, jobs.read_view_dedup(spark, base).collect()), key=str) == sorted(set(LESSON_VIEWS), key=str)

@@ -121,3 +121,10 @@ def test_views_per_hour_cost_follows_rows(spark):
 def test_distinct_views_cost_follows_rows(spark):
     base = _views_in_two_runs(spark, lambda landing, b: jobs.start_view_dedup(spark, landing, b))
     assert sorted(map(tuple, jobs.read_view_dedup(spark, base).collect()), key=str) == sorted(set(LESSON_VIEWS), key=str)
+
+
+def test_inactive_users_cost_follows_rows(spark):
+    core = star.build_core(golden_sources(spark))
+    base = _views_in_two_runs(spark, lambda landing, b: jobs.start_inactive_users(spark, landing, core.dim_lesson, b))
+    inactive = jobs.read_inactive_users(spark, base, core.dim_user, core.fact_enrollments).collect()
+    assert [(r.user_id, r.enrollments_count) for r in inactive] == [(3, 3)]

@@ -103,6 +103,7 @@ def test_replayed_batch_counts_once(spark):
     assert tables.committed() == [0]
     assert tables.read("rows", DDL["lesson_views"]).count() == len(LESSON_VIEWS)
 
+
 def test_lesson_popularity_cost_follows_rows(spark):
     lessons = star.build_core(golden_sources(spark)).dim_lesson
     base = _views_in_two_runs(spark, lambda landing, b: jobs.start_lesson_popularity(spark, landing, lessons, b))
@@ -128,3 +129,9 @@ def test_inactive_users_cost_follows_rows(spark):
     base = _views_in_two_runs(spark, lambda landing, b: jobs.start_inactive_users(spark, landing, core.dim_lesson, b))
     inactive = jobs.read_inactive_users(spark, base, core.dim_user, core.fact_enrollments).collect()
     assert [(r.user_id, r.enrollments_count) for r in inactive] == [(3, 3)]
+
+
+def test_sessions_cost_follows_rows(spark):
+    base = _views_in_two_runs(spark, lambda landing, b: jobs.start_viewing_sessions(spark, landing, b))
+    counted = [view for view in LESSON_VIEWS + LESSON_VIEWS[:1] if view[0] is not None and view[2]]
+    assert sum(r.views for r in jobs.read_viewing_sessions(spark, base).collect()) == len(counted)

@@ -24,15 +24,16 @@ import re
 import unicodedata
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.tables import new_column
+from campusflow.llm.tables import new_column, stored
 
-#: Distinct words in each of a worker's two generations of remembered ids.
-REMEMBERED = 400_000
+#: Distinct words in each of a worker's two generations of remembered ids: about 80 MB in all.
+#: Fewer take less memory and more CPU time.
+REMEMBERED = 200_000
 #: Characters of text whose words are looked up together.
 TEXT_PART = 2_000_000
 #: Fragments above this many bytes are merged through a priority queue.
@@ -214,25 +215,29 @@ def encode(docs: DataFrame, name: str = "ids", text: str = "text", tokenizer: st
     """Add a column with the list of each text's token ids."""
     path = tokenizer or default_tokenizer()
 
-    def ids_of(texts: pd.Series) -> pd.Series:
-        return pd.Series(coder(path).encode(texts.tolist()), dtype=object)
+    def ids_of(texts: pa.Array) -> pa.Array:
+        ids = coder(path).encode(texts.to_pylist())
+        # Flat, as one Python object for each id would take ten times the memory.
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.array([], "<i4"), *ids]))
 
-    return docs.withColumn(new_column(docs, name), F.pandas_udf(ids_of, "array<int>")(F.col(text)))
+    return docs.withColumn(new_column(docs, name), F.arrow_udf(ids_of, "array<int>")(F.col(text)))
 
 
 def decode(docs: DataFrame, name: str = "decoded", ids: str = "ids", tokenizer: str | None = None) -> DataFrame:
     """Add a column with the text that a column of token ids stands for."""
     path = tokenizer or default_tokenizer()
 
-    def texts_of(values: pd.Series) -> pd.Series:
-        return pd.Series(list(map(coder(path).decode, values)), dtype=object)
+    def texts_of(values: pa.Array) -> pa.Array:
+        return pa.array(map(coder(path).decode, values.to_numpy(zero_copy_only=False)), pa.string())
 
-    return docs.withColumn(new_column(docs, name), F.pandas_udf(texts_of, "string")(F.col(ids)))
+    return docs.withColumn(new_column(docs, name), F.arrow_udf(texts_of, "string")(F.col(ids)))
 
 
 def word_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the ids, and of what they decode to, for every document of a folder."""
-    coded = decode(encode(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    # Stored, because Spark would encode every text a second time for the decoder.
+    coded = decode(stored(encode(docs).drop("text"), "ids"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

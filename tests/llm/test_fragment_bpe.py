@@ -58,3 +58,11 @@ def test_digests_of_a_folder(spark, tmp_path):
         assert found[doc_id].n_tokens == len(ids)
         assert found[doc_id].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert found[doc_id].decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+def test_texts_are_encoded_once(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "one two")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    fragment_bpe.word_bpe_digests(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan
+    assert "ids_of" not in plan  # the decoder reads stored ids

@@ -8,7 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from campusflow.llm import fragment_bpe
+from campusflow.llm import byte_bpe, fragment_bpe
 from tests.llm.rows import documents, empty, prose
 
 
@@ -60,9 +60,10 @@ def test_digests_of_a_folder(spark, tmp_path):
         assert found[doc_id].decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
-def test_texts_are_encoded_once(spark, tmp_path, capsys):
+@pytest.mark.parametrize("digests", (fragment_bpe.word_bpe_digests, byte_bpe.byte_bpe_digests))
+def test_texts_are_encoded_once(spark, tmp_path, capsys, digests):
     spark.createDataFrame([(1, "one two")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    fragment_bpe.word_bpe_digests(spark, str(tmp_path)).explain()
+    digests(spark, str(tmp_path)).explain()
     plan = capsys.readouterr().out
     assert "ArrowEvalPython" in plan
     assert "ids_of" not in plan  # the decoder reads stored ids

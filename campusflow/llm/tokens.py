@@ -9,6 +9,8 @@ from functools import cached_property
 import numpy as np
 from tokenizers import Tokenizer
 
+from campusflow.llm.fragment_bpe import byte_alphabet
+
 #: Distinct words in each of a worker's two generations of remembered ids: about 80 MB in all.
 #: Fewer take less memory and more CPU time.
 REMEMBERED = 300_000
@@ -16,6 +18,8 @@ SEPARATOR = "<|endoftext|>"
 WORD_MARK = "</w>"
 #: A comma or full stop that ends a word is a token of its own.
 WORD_END = re.compile(rb"([.,])(?<=[a-z].)(?=\s|\Z)")
+#: The vocabulary's letter for each byte, to translate words that were read as Latin-1.
+BYTE_LETTERS = dict(enumerate(byte_alphabet()))
 
 
 def default_tokenizer() -> str:
@@ -26,14 +30,17 @@ class WordEncoder:
     """Encodes texts word by word, asking the tokenizer once for each distinct word.
 
     Right for tokenizers that never join characters across ASCII white space and
-    drop it, as word-level BPE does; a corpus repeats its words, so most of the
-    work is then looking them up.
+    drop it, as word-level BPE over bytes does; a corpus repeats its words, so most of
+    the work is then looking them up. A word of Latin-1 letters is one unit that only has
+    to be lower-cased, so it goes straight to the tokenizer's model; normalizing and
+    splitting it first would take more than half of the time.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_file(path)
         self.path = path
         self.remembered = remembered
+        self.merged = self.tokenizer.model.tokenize
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -62,8 +69,13 @@ class WordEncoder:
                 self.known[word] = ids
             elif b"<|" in word:  # might hold a special token's name, which is ordinary text here
                 self.known[word] = self.ids(word.decode(), names_are_text=True).tobytes()
+            elif not (text := word.decode().lower()).isalpha():
+                mixed.append(word)
+            elif text.isascii() or max(text) <= "\xff":
+                units = text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.known[word] = np.array([token.id for token in self.merged(units)], "<u4").tobytes()
             else:
-                (letters if word.decode().lower().isalpha() else mixed).append(word)
+                letters.append(word)
         if letters:  # one unit each, so its end shows in the ids
             ids = self.ids(b" ".join(letters).decode())
             self.keep(letters, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)

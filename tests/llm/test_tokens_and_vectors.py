@@ -14,7 +14,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from campusflow.llm import byte_bpe, neighbours, packing, token_files
-from campusflow.llm.tokens import default_tokenizer, encoder
+from campusflow.llm.tokens import WordEncoder, default_tokenizer, encoder
 from campusflow.session import new_work_dir
 from tests.llm.rows import documents, empty, prose
 
@@ -34,6 +34,13 @@ def test_word_by_word_ids_equal_whole_text_ids():
         assert encoder(default_tokenizer()).encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_letters_skip_normalizing_and_splitting(monkeypatch):
+    tokenizer, words = whole_text_ids(), WordEncoder(default_tokenizer())
+    monkeypatch.setattr(words, "ids", None)
+    for text in ("Plain words", "ÉTÉ Straße ÅNGSTRÖM ªµº ÿ", "\u212a \u212b \u1e9e", "é" * 300):
+        assert words.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark):
     docs, path = documents(spark), f"{new_work_dir(spark, 'test')}/tokens"
     token_files.write_tokens(docs, path)

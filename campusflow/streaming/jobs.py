@@ -28,8 +28,8 @@ from campusflow.streaming.io import (BatchTables, append_distinct, append_to_fil
 
 VIEWERS = "user_id int"
 VIEWED_LESSONS = "user_id int, course_id int, lesson_id int"
-SESSIONS = ("user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, views bigint, "
-            "lesson_ids array<bigint>")
+SESSION_PARTS = ("user_id bigint, lesson_id bigint, first_view timestamp_ntz, last_view timestamp_ntz, "
+                 "open_until timestamp_ntz, views bigint")
 
 
 def _paths(base: str, name: str) -> tuple[str, str]:
@@ -190,46 +190,44 @@ def read_course_completion(spark, base, core: star.Core) -> DataFrame:
 def start_viewing_sessions(spark, landing, base, gap="30 minutes", max_files_per_trigger=None, processing_time=None):
     """Group each user's views into sessions: views at most ``gap`` apart belong together.
 
-    A late view lengthens its session or joins two, which then count as one.
+    Every micro-batch stores the sessions of its own views only, so its cost doesn't grow
+    with what is known. ``read_viewing_sessions`` joins them with those of other batches: a
+    late view lengthens its session or joins two, which then count as one.
     """
     data, ckpt = _paths(base, "viewing_sessions")
     views = landing_stream(spark, landing, "lesson_views", max_files_per_trigger)
     tables = BatchTables(spark, data)
+    return [run(tables.writer(views, ckpt, lambda rows, number: tables.write(
+        "sessions", number, _session_parts(rows, gap))), processing_time)]
 
-    def update(rows: DataFrame, number: int) -> None:
-        known, arrived = tables.latest("sessions", SESSIONS), _single_views(rows)
-        # Sessions that ended more than a gap before the earliest new view stay as they are.
-        earliest = arrived.agg(F.min("session_start").cast("string")).first()[0]
-        ended = F.lit(True) if earliest is None else (
-            F.col("session_end") + F.expr(f"INTERVAL {gap}") < F.lit(earliest).cast("timestamp_ntz"))
-        tables.write("sessions", number, known.where(ended).unionByName(
-            _joined_sessions(known.where(~ended).unionByName(arrived), gap)))
-
-    return [run(tables.writer(views, ckpt, update), processing_time)]
 
+def _numbered(rows: DataFrame, begins: F.Column, time: str) -> DataFrame:
+    """Number each user's sessions in order of ``time``; ``begins`` tells where a further one begins."""
+    so_far = Window.partitionBy("user_id").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("_begins", F.coalesce(begins, F.lit(False)).cast("int"))
+            .withColumn("_session", F.sum("_begins").over(so_far)))
 
-def _single_views(views: DataFrame) -> DataFrame:
-    """Every view with a user and time as a session of its own."""
-    return views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL").select(
-        "user_id", F.col("viewed_at").alias("session_start"), F.col("viewed_at").alias("session_end"),
-        F.lit(1).cast("long").alias("views"), F.array_compact(F.array("lesson_id")).alias("lesson_ids"))
 
+def _session_parts(views: DataFrame, gap: str) -> DataFrame:
+    """The sessions of ``views``, one row for each of their lessons.
 
-def _joined_sessions(sessions: DataFrame, gap: str) -> DataFrame:
-    """Join those sessions of a user that are at most ``gap`` apart."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col("session_start") > reached + F.expr(f"INTERVAL {gap}"), F.lit(True))
-    numbered = sessions.withColumn("_begins", begins.cast("int")).withColumn(
-        "_number", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("user_id", "_number").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("views").alias("views"), F.array_distinct(F.flatten(F.collect_list("lesson_ids"))).alias("lesson_ids"),
-    ).drop("_number")
+    A view until ``open_until`` still belongs to the session. The parts of a session
+    overlap or follow each other within the gap, as its views do.
+    """
+    timed = views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL").select("user_id", "lesson_id", "viewed_at")
+    pause = F.expr(f"INTERVAL {gap}")
+    before = F.lag("viewed_at").over(Window.partitionBy("user_id").orderBy("viewed_at"))
+    parts = _numbered(timed, F.col("viewed_at") > before + pause, "viewed_at").groupBy("user_id", "_session", "lesson_id").agg(
+        F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view"), F.count(F.lit(1)).alias("views"))
+    return parts.select("user_id", "lesson_id", "first_view", "last_view", (F.col("last_view") + pause).alias("open_until"), "views")
 
 
-def _with_lesson_counts(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("lessons", F.size("lesson_ids").cast("long")).drop("lesson_ids")
+def _joined_sessions(parts: DataFrame) -> DataFrame:
+    """One row for each session, joined from all parts that reach each other."""
+    earlier = Window.partitionBy("user_id").orderBy("first_view").rowsBetween(Window.unboundedPreceding, -1)
+    return _numbered(parts, F.col("first_view") > F.max("open_until").over(earlier), "first_view").groupBy("user_id", "_session").agg(
+        F.min("first_view").alias("session_start"), F.max("last_view").alias("session_end"),
+        F.sum("views").alias("views"), F.count_distinct("lesson_id").alias("lessons")).drop("_session")
 
 
 def viewing_sessions(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
@@ -237,8 +235,9 @@ def viewing_sessions(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
     Views without a user or time are ignored; unknown users and lessons count.
     """
-    return _with_lesson_counts(_joined_sessions(_single_views(views), gap))
+    return _joined_sessions(_session_parts(views, gap))
 
 
 def read_viewing_sessions(spark, base) -> DataFrame:
-    return _with_lesson_counts(BatchTables(spark, _paths(base, "viewing_sessions")[0]).latest("sessions", SESSIONS))
+    """The sessions of all views so far."""
+    return _joined_sessions(BatchTables(spark, _paths(base, "viewing_sessions")[0]).read("sessions", SESSION_PARTS))

@@ -135,3 +135,10 @@ def test_sessions_cost_follows_rows(spark):
     base = _views_in_two_runs(spark, lambda landing, b: jobs.start_viewing_sessions(spark, landing, b))
     counted = [view for view in LESSON_VIEWS + LESSON_VIEWS[:1] if view[0] is not None and view[2]]
     assert sum(r.views for r in jobs.read_viewing_sessions(spark, base).collect()) == len(counted)
+
+
+def test_a_batch_of_sessions_stores_its_own_views_only(spark):
+    base = _views_in_two_runs(spark, lambda landing, b: jobs.start_viewing_sessions(spark, landing, b))
+    for number, arrived in enumerate((LESSON_VIEWS[:6], LESSON_VIEWS[6:] + LESSON_VIEWS[:1])):
+        stored = spark.read.parquet(f"{base}/viewing_sessions/data/sessions/batch_id={number}")
+        assert stored.agg(F.sum("views")).first()[0] == len([view for view in arrived if view[0] is not None and view[2]])

@@ -30,6 +30,9 @@ MART_DISTRIBUTION = {
     "course_completion_rate": "user_id",
 }
 
+# Most enrollments of unknown users (rows of two ints, about 16 bytes each) that are broadcast to every task.
+BROADCAST_MAX_UNKNOWN = 2_000_000
+
 
 def lesson_popularity_summary(lesson_dim: DataFrame, course_dim: DataFrame, view_fact: DataFrame,
                               unviewed_as_zero: bool = False) -> DataFrame:
@@ -108,9 +111,10 @@ def course_completion_rate(enrollment_fact: DataFrame, user_dim: DataFrame, cour
     For known users a group is one (user, course) pair, so its lessons viewed
     are simply the pair's triple count, aggregated before any join. Unknown
     and NULL users of a course merge into one row whose lessons viewed are the
-    distinct lessons over all their triples; those pairs are few, so that
-    branch is a semi-join against them. The large triples are shuffled once
-    for their distinct and once, pre-counted, per pair.
+    distinct lessons over all their triples. The enrollments of unknown users
+    are counted (a small job) and, up to ``BROADCAST_MAX_UNKNOWN``, broadcast:
+    their views are then picked out where they are read, and the large triples
+    are shuffled only for their distinct and, pre-counted, per pair.
     """
     lessons_per_course = (lesson_dim.where(F.col("course_id").isNotNull())
                           .groupBy("course_id").agg(F.count(F.lit(1)).alias("lessons_in_course")))
@@ -132,8 +136,13 @@ def course_completion_rate(enrollment_fact: DataFrame, user_dim: DataFrame, cour
                      F.coalesce("lessons_viewed", zero).alias("lessons_viewed")))
 
     unknown_pairs = enrolled.join(users.select("user_id").distinct(), "user_id", "left_anti")
-    unknown_lessons = (triples.join(unknown_pairs.where(F.col("user_id").isNotNull()),
-                                    ["user_id", "course_id"], "left_semi")
+    matched = unknown_pairs.where(F.col("user_id").isNotNull())
+    per_user = (enrollment_fact.where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull())
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("enrollments")))
+    of_unknown = per_user.join(user_dim.select("user_id"), "user_id", "left_anti").agg(F.sum("enrollments")).first()[0]
+    if (of_unknown or 0) <= BROADCAST_MAX_UNKNOWN:
+        matched = F.broadcast(matched)
+    unknown_lessons = (triples.join(matched, ["user_id", "course_id"], "left_semi")
                        .select("course_id", "lesson_id").distinct()
                        .groupBy("course_id").agg(F.count(F.lit(1)).alias("lessons_viewed")))
     unknown = (unknown_pairs.select("course_id").distinct()

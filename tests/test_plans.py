@@ -61,3 +61,15 @@ def test_lesson_popularity_shuffles_bare_pairs(spark):
     plan = marts.lesson_popularity_summary(core.dim_lesson, core.dim_course, core.fact_lesson_views)
     by_pair = re.findall(r"HashAggregate\(keys=\[lesson_id#\d+, user_id#\d+\], functions=\[(.*?)\]", _plan(plan))
     assert by_pair and not any(by_pair)
+
+
+def test_course_completion_picks_views_of_unknown_users_where_they_are_read(spark):
+    core = star.build_core(golden_sources(spark))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(marts.course_completion_rate(core.fact_enrollments, core.dim_user, core.dim_course, core.dim_lesson,
+                                                  core.fact_lesson_views))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert re.search(r"BroadcastHashJoin .*, LeftSemi", plan) and not re.search(r"SortMergeJoin .*, LeftSemi", plan)
